@@ -71,18 +71,34 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: stored columns {got} differ from declared {want}")
 
 
+# Tables whose stored schema was already checked: (path, size, modification time).
+_CHECKED: set[tuple[str, int, int]] = set()
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return (path, int(status.getLen()), int(status.getModificationTime()))
+
+
 def read_table(spark: SparkSession, base: str, name: str, check: bool = True) -> DataFrame:
     """Read a declared table from ``base``; with ``check``, verify its schema first.
 
-    The check reads only Parquet metadata. Tables without a declaration are
-    read with their stored schema.
+    The check reads only Parquet metadata, and only once per version of the
+    file (path, size, modification time), so repeated calls such as listing
+    pages do not pay for it again. Tables without a declaration are read
+    with their stored schema.
     """
     path = table_path(base, name)
     declared = SCHEMAS.get(name)
     if declared is None:
         return spark.read.parquet(path)
     if check:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        version = _file_version(spark, path)
+        if version not in _CHECKED:
+            check_schema(name, spark.read.parquet(path).schema, declared)
+            _CHECKED.add(version)
     return spark.read.schema(declared).parquet(path)
 
 
