@@ -50,9 +50,17 @@ def write_version(df: DataFrame, path: str, sort_within: list[str] | None = None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (survives executor loss)."""
+    """Reliable checkpoint into the shared folder (survives executor loss).
+
+    The frame is persisted while it is checkpointed, so its plan runs once
+    rather than once to count and again to write.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
