@@ -9,6 +9,7 @@ same state of immutable input files.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ from ordenia.storage import path_exists, read_marker, write_marker
 
 MANIFEST = "_manifest.json"
 
+# Tables are written and checked as concurrent Spark jobs, a few at a time.
+PARALLEL_TABLES = 4
+
+
+def _each(fn, items):
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        return list(pool.map(fn, items))
+
 
 class SnapshotError(RuntimeError):
     """An export is incomplete or a restore does not match its export."""
@@ -34,12 +43,13 @@ def export_snapshot(tables: dict[str, DataFrame], path: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     if path_exists(spark, path):
         raise SnapshotError(f"export location {path} already exists")
-    for name, df in tables.items():
+    def export(item):
+        name, df = item
         df.write.parquet(f"{path}/{name}")
-    entries = []
-    for name, df in tables.items():
         written = spark.read.schema(df.schema).parquet(f"{path}/{name}")
-        entries.append({"tabla": name, "filas": written.count(), "columnas": len(df.columns), "schema": df.schema.json()})
+        return {"tabla": name, "filas": written.count(), "columnas": len(df.columns), "schema": df.schema.json()}
+
+    entries = _each(export, list(tables.items()))
     write_marker(spark, f"{path}/{MANIFEST}", json.dumps(entries))
     return manifest_frame(spark, entries)
 
@@ -85,8 +95,8 @@ def restore_snapshot(spark: SparkSession, export_path: str, target_path: str, so
     """
     entries = read_manifest(spark, export_path)
     loaded = load_snapshot(spark, export_path)
-    out = []
-    for e in entries:
+
+    def restore(e):
         name = e["tabla"]
         loaded[name].write.parquet(f"{target_path}/{name}")
         restored = spark.read.schema(loaded[name].schema).parquet(f"{target_path}/{name}")
@@ -100,7 +110,9 @@ def restore_snapshot(spark: SparkSession, export_path: str, target_path: str, so
                 (f.name, f.dataType) for f in restored.schema.fields
             ]
             equal = same_schema and same_rows(src, restored)
-        out.append((name, n, equal))
+        return (name, n, equal)
+
+    out = _each(restore, entries)
     return spark.createDataFrame(out, "tabla string, filas bigint, iguales boolean")
 
 
@@ -171,11 +183,13 @@ def write_sql_script(tables: dict[str, DataFrame], path: str) -> DataFrame:
     Returns one row per table: tabla and sentencias (INSERT statements written).
     """
     spark = next(iter(tables.values())).sparkSession
-    out = []
-    for name, df in tables.items():
+
+    def script(item):
+        name, df = item
         ddl = spark.createDataFrame([(create_table_statement(name, df.schema),)], "value string")
         ddl.coalesce(1).write.text(f"{path}/{name}/schema.sql")
         to_insert_statements(df, name).write.text(f"{path}/{name}/rows")
-        written = spark.read.text(f"{path}/{name}/rows").count()
-        out.append((name, written))
+        return (name, spark.read.text(f"{path}/{name}/rows").count())
+
+    out = _each(script, list(tables.items()))
     return spark.createDataFrame(out, "tabla string, sentencias bigint")
