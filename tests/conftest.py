@@ -7,11 +7,10 @@ import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 TABLES = [
     "empresas", "almacen", "clientes", "clientes_direcciones", "usuarios", "usuarios_almacen",
     "pedidos", "plan_entregas", "pedidos_sap", "sync_payloads", "indice_cambios",

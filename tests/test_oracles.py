@@ -1,4 +1,4 @@
-"""Registered jobs against their reference SQL (DuckDB) on the sf0.01 tables."""
+"""Registered jobs against the DuckDB SQL kept beside them, on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_its_sql(spark, sf001, job, sql):
     df = job(spark, sf001)
     res = duck(sf001).execute(sql)
     assert df.columns == [d[0] for d in res.description]
