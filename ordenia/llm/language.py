@@ -128,7 +128,7 @@ def sample_seatings(
     return Seating(**{k: v / SAMPLES for k, v in total.items()})
 
 
-def _score(known: np.ndarray, base: np.ndarray, pairs: np.ndarray, model: Seating, end_place: int):
+def _score(known: np.ndarray, seen: np.ndarray, base: np.ndarray, pairs: np.ndarray, model: Seating, end_place: int):
     """Scores known words where they stand and lists the others, which are looked up in the table of all words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +147,8 @@ def _score(known: np.ndarray, base: np.ndarray, pairs: np.ndarray, model: Seatin
             rare = np.bincount(text[~found], minlength=len(lengths))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.arange(row, row + len(lengths))), batch.column(0), pa.array(lengths), pa.array(lengths - rare),
+                    pa.array(np.arange(row, row + len(lengths))), batch.column(0), pa.array(lengths),
+                    pa.array(np.bincount(text, found & seen[places], len(lengths)).astype("i8")),
                     add(np.where(found, base[places], 0.0)), add(np.log10(chance)),
                     pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype("i4"), pa.array(hashes[~found])),
                 ],
@@ -207,7 +208,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(
         docs.select("doc_id", tokens(F.col("text")).alias("tokens")).mapInArrow(
-            _score(known, base, codes, model, end_place),
+            _score(known, word_counts > 0, base, codes, model, end_place),
             f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, rare array<bigint>",
         ),
         "language-scored",
