@@ -38,6 +38,11 @@ def null_below(col: Column | str, k: int) -> Column:
     return F.when(c >= F.lit(k), c)
 
 
+def wall_clock(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal that shows ``value`` in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def shift_hours(ts: Column, hours: int) -> Column:
     """Timestamp moved by a whole number of hours."""
     return F.timestamp_add("HOUR", F.lit(hours), ts)
@@ -52,7 +57,7 @@ def local_now(now_utc: _dt.datetime | None = None, offset_hours: int = LOCAL_OFF
     if now_utc is not None:
         if now_utc.tzinfo is not None:
             now_utc = now_utc.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return F.lit(now_utc + _dt.timedelta(hours=offset_hours)).cast("timestamp_ntz")
+        return wall_clock(now_utc + _dt.timedelta(hours=offset_hours))
     utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
     return shift_hours(utc, offset_hours)
 
@@ -104,7 +109,7 @@ def date_range(col: Column | str, start: str | _dt.date | None, end: str | _dt.d
     c = _col(col)
     lo_ts = _dt.datetime.combine(lo, _dt.time())
     hi_ts = _dt.datetime.combine(hi + _dt.timedelta(days=1), _dt.time())
-    return (c >= F.lit(lo_ts).cast("timestamp_ntz")) & (c < F.lit(hi_ts).cast("timestamp_ntz"))
+    return (c >= wall_clock(lo_ts)) & (c < wall_clock(hi_ts))
 
 
 def optional_eq(col: Column | str, value) -> Column | None:
@@ -128,12 +133,17 @@ def page_count(total: Column, per_page: int) -> Column:
 def natural_key(col: Column | str) -> Column:
     """Sort key that orders text naturally: case-blind, numbers by value.
 
-    Every run of digits is left-padded to 20 digits, so ``# 9`` sorts before
-    ``# 10`` and plain text still sorts alphabetically.
+    Every run of digits is led by its length without leading zeros, so ``# 9``
+    sorts before ``# 10`` however long the numbers are, and plain text still
+    sorts alphabetically.
     """
-    lowered = F.lower(_col(col).cast("string"))
-    padded = F.regexp_replace(lowered, r"([0-9]+)", "00000000000000000000$1")
-    return F.regexp_replace(padded, r"0*([0-9]{20})", "$1")
+    runs = F.regexp_extract_all(F.lower(_col(col).cast("string")), F.lit("[0-9]+|[^0-9]+"), F.lit(0))
+
+    def by_value(run: Column) -> Column:
+        number = F.regexp_replace(run, "^0+(?=[0-9])", "")
+        return F.when(run.rlike("^[0-9]"), F.concat(F.lpad(F.length(number).cast("string"), 10, "0"), number)).otherwise(run)
+
+    return F.array_join(F.transform(runs, by_value), "")
 
 
 def leading_id(col: Column | str) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ordenia.functions.expressions import norm_key
 from ordenia.operators.quality import column_profile, key_conflicts, orphan_count
-from ordenia.sources.tables import DATABASE_TABLES, read_table
+from ordenia.sources.tables import ALL_TABLES, read_table
 
-# Every id reference of the ordering database: (table, column, referenced table).
+# Every id reference of the ordering system: (table, column, referenced table).
 REFERENCES = [
     ("pedidos", "id_cliente", "clientes"),
     ("pedidos", "id_usuario", "usuarios"),
@@ -71,12 +71,12 @@ def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per table and column of the database: type, rows, NULLs, distinct values.
+    """Per table and column of all tables: type, rows, NULLs, distinct values.
 
     Every table is read with its declared schema; a table whose stored
     schema differs fails the job before any data is read.
     """
-    tables = {n: read_table(spark, sf_dir, n) for n in DATABASE_TABLES}
+    tables = {n: read_table(spark, sf_dir, n) for n in ALL_TABLES}
     parts = [column_profile(df, name) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts).drop("_i")
 

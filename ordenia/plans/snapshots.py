@@ -1,4 +1,4 @@
-"""Snapshot jobs over the eleven tables of the ordering database."""
+"""Snapshot jobs over the eleven tables of the ordering system."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_sql_script(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the database as a replayable SQL script (definitions and inserts)."""
+    """Write all tables as a replayable SQL script (definitions and inserts)."""
     tables = read_tables(spark, sf_dir)
     return snapshot.write_sql_script(tables, f"{new_run_dir(spark, 'snapshot_sql_script')}/script")
 

@@ -73,7 +73,12 @@ def parse_batches(payloads: DataFrame, fields: tuple[StagedField, ...] = STAGED_
     """
     int_paths = [f.path for f in fields if f.kind == "int"]
     batches = payloads.dropDuplicates(["id_lote"])
-    objs = F.when(F.col("data").rlike(r"^\s*\["), F.from_json(F.col("data"), _OBJECTS))
+    # inside an object, text after the array makes the whole invalid or adds a key
+    wrapped = F.concat(F.lit('{"d":'), F.col("data"), F.lit("}"))
+    schema = T.StructType([T.StructField("d", _OBJECTS), T.StructField("_bad", T.StringType())])
+    read = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"})
+    whole = F.col("data").rlike(r"^\s*\[") & read["_bad"].isNull() & (F.size(F.json_object_keys(wrapped)) == 1)
+    objs = F.when(whole, read["d"])
 
     def record_ok(o: Column) -> Column:
         cond = F.lit(True)
@@ -178,7 +183,7 @@ def key_profile(parsed: DataFrame, expected: list[str] | None = None) -> DataFra
     objs = parsed.where(F.col("valido") & F.col("objetos").isNotNull()).select(
         "id_lote", F.explode("objetos").alias("o")
     )
-    keys = objs.where(F.col("o").isNotNull()).select("id_lote", F.explode(F.map_keys("o")).alias("clave"))
+    keys = objs.where(F.col("o").isNotNull()).select("id_lote", F.explode(F.array_distinct(F.map_keys("o"))).alias("clave"))
     per_batch = keys.groupBy("clave", "id_lote").agg(F.count(F.lit(1)).alias("n"))
     return per_batch.groupBy("clave").agg(
         F.sum("n").cast("bigint").alias("registros"),

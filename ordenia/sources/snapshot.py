@@ -136,7 +136,8 @@ def _literal(col: Column, dt: T.DataType) -> Column:
             escaped = F.replace(escaped, F.lit(plain), F.lit(code))
         text = F.concat(F.lit("'"), escaped, F.lit("'"))
     elif isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
-        text = F.concat(F.lit("'"), F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("'"))
+        parts = F.split(col.cast("string"), r"\.")
+        text = F.concat(F.lit("'"), parts[0], F.lit("."), F.rpad(F.coalesce(F.get(parts, F.lit(1)), F.lit("")), 6, "0"), F.lit("'"))
     elif isinstance(dt, T.DateType):
         text = F.concat(F.lit("'"), F.date_format(col, "yyyy-MM-dd"), F.lit("'"))
     elif isinstance(dt, T.BooleanType):

@@ -47,8 +47,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# The eleven tables of the ordering database, in dependency order.
-DATABASE_TABLES = list(SCHEMAS)
+# The eleven tables of the ordering system, in dependency order.
+ALL_TABLES = list(SCHEMAS)
 
 # Error log written by the client sync.
 ERROR_LOG_SCHEMA = _schema(("message", S), ("timestamp", TS))
@@ -104,4 +104,4 @@ def read_table(spark: SparkSession, base: str, name: str, check: bool = True) ->
 
 def read_tables(spark: SparkSession, base: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Read several declared tables; all file listings are taken up front."""
-    return {n: read_table(spark, base, n) for n in (names or DATABASE_TABLES)}
+    return {n: read_table(spark, base, n) for n in (names or ALL_TABLES)}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordenia.sources.tables import SCHEMAS
-from ordenia.storage import path_exists, read_marker, write_marker
+from ordenia.storage import is_folder, path_exists, read_marker, write_marker
 
 Apply = Callable[[DataFrame, DataFrame, int], DataFrame]
 
@@ -27,9 +27,14 @@ Apply = Callable[[DataFrame, DataFrame, int], DataFrame]
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` that land in folder ``base``.
 
-    Files are picked by name (``<name>.parquet`` or ``<name>-*.parquet``), so
-    a folder holding several tables can be watched for one of them.
+    A table stored as a folder ``<name>.parquet`` is watched itself. Otherwise
+    files are picked by name (``<name>.parquet`` or ``<name>-*.parquet``), so a
+    folder holding several tables can be watched for one of them.
     """
+    own = f"{base.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, own):
+        reader = spark.readStream.schema(SCHEMAS[name])
+        return (reader.option("maxFilesPerTrigger", str(max_files)) if max_files else reader).parquet(own)
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordenia.functions import expressions as X
@@ -72,3 +73,21 @@ def test_tokens_follow_letters_and_digits(spark):
     assert got == ["s", "a", "de", "c", "v", "tebé", "12ab"]
     assert X.query_tokens("sa  de, cv") == ["sa", "de", "cv"]
     assert X.query_tokens("TEBÉ") == ["tebé"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_day_range_keeps_both_ends_in_any_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = ["2024-03-09 23:59:59", "2024-03-10 00:00:00", "2024-03-11 22:00:00", "2024-03-12 00:00:00"]
+        df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t"), F.col("t").cast("timestamp_ntz").alias("at"))
+        assert [r.t for r in df.where(X.date_range("at", "2024-03-10", "2024-03-11")).collect()] == times[1:3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_natural_key_orders_long_numbers(spark):
+    texts = ["# 9", "# 10", "# 0011", "# " + "9" * 24, "# 1" + "0" * 24, "a"]
+    df = spark.createDataFrame([(t,) for t in reversed(texts)], "x string")
+    assert [r.x for r in df.orderBy(X.natural_key("x")).collect()] == texts

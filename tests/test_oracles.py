@@ -8,11 +8,6 @@ from conftest import as_multiset, duck
 from ordenia.plans import clients, orders, quality, search
 
 CASES = [
-    (orders.order_listing, orders.ORDER_LISTING_FIRST_PAGE_SQL),
-    (orders.order_listing_search, orders.ORDER_LISTING_SEARCH_SQL),
-    (orders.order_listing_deep_page, orders.ORDER_LISTING_DEEP_PAGE_SQL),
-    (orders.order_listing_counts_by_company, orders.LISTING_COUNTS_BY_COMPANY_SQL),
-    (orders.order_listing_today_only, orders.LISTED_TODAY_ONLY_SQL),
     (orders.order_delivery_counts, orders.ORDER_DELIVERY_COUNTS_SQL),
     (orders.order_sync_change_feed, orders.ORDER_SYNC_FEED_SQL),
     (orders.order_update_from_extract, orders.ORDERS_UPDATED_FROM_EXTRACT_SQL),

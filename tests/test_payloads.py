@@ -64,3 +64,11 @@ def test_latest_record_per_key(spark):
     staged = pl.shred(pl.parse_batches(batches(spark, data)), keep_received=True)
     got = [(r["cardcode"], r["nombre"]) for r in pl.latest_records(staged).collect()]
     assert got == [("c1 ", "new")]
+
+
+def test_malformed_batches_are_not_valid(spark):
+    """Text after the array, a second array and single quotes; all made up for the test."""
+    texts = ['[{"a":"1"}]', '[{"a":"1"}] junk', '[{"a":"1"}][{"a":"2"}]', "[{'a':'1'}]", '[{"a":"1"}], "x":1', "[]", '{"a":"1"}']
+    rows = [(i, None, "x", t) for i, t in enumerate(texts)]
+    batches = spark.createDataFrame(rows, "id_lote long, recibido timestamp_ntz, origen string, data string")
+    assert {r.id_lote for r in pl.parse_batches(batches).where("valido").collect()} == {0, 5}

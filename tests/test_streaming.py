@@ -62,3 +62,17 @@ def test_index_stream_equals_batch_apply_with_late_and_repeated_changes(spark, s
     latest = fulltext.latest_changes(changes, "id_cliente", "seq", ["accion", *cols])
     want = fulltext.apply_changes(fulltext.build_index(clientes, "id_cliente", cols), latest, "id_cliente", cols)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    from ordenia.sources.tables import read_table
+    from ordenia.streaming.upkeep import table_stream
+
+    table = read_table(spark, sf0001, "plan_entregas")
+    table.repartition(3).write.parquet(f"{scratch}/plan_entregas.parquet")
+    counts = {}
+    for folder in (sf0001, scratch):
+        query = table_stream(spark, folder, "plan_entregas").writeStream.format("memory").queryName("landed").trigger(availableNow=True).start()
+        query.awaitTermination()
+        counts[folder] = spark.table("landed").count()
+    assert set(counts.values()) == {table.count()}
