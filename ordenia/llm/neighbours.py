@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordenia.llm.common import read_rows, stored
 
 #: Hash tables, and buckets that a query looks into in each, out of twice the padded dimension.
-TABLES, PROBES = 10, 16
+TABLES, PROBES = 12, 20
 #: Vectors of a bucket, and queries for it, that one step compares.
 BLOCK = 4000
 
