@@ -11,9 +11,8 @@ scanned for text.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordenia.functions.expressions import query_tokens, tokens
@@ -43,8 +42,8 @@ def single_column_index(df: DataFrame, key: str, column: str) -> DataFrame:
     return build_index(df, key, [column]).drop("columna")
 
 
-def _postings_for(index: DataFrame, term: str, columns: Sequence[str] | None) -> DataFrame:
-    p = index.where(F.col("termino") == F.lit(term))
+def _postings_for(index: DataFrame, terms: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
+    p = index.where(F.col("termino").isin(list(terms)))
     if columns is not None and "columna" in index.columns:
         p = p.where(F.col("columna").isin(list(columns)))
     return p
@@ -54,30 +53,23 @@ def matching_keys(index: DataFrame, key: str, text: str, columns: Sequence[str]
     """Keys whose indexed text contains ``text``: a word, or a phrase in order.
 
     A word matches a whole token. Several words form a phrase: their tokens
-    must sit at positions p, p+1, ... in the same column. Each term's
-    postings are filtered first, so only matching postings are joined.
+    must sit at positions p, p+1, ... in the same column. The postings of all
+    terms are read at once and counted by the place where the phrase would start.
     """
     terms = query_tokens(text)
     group = [key] + (["columna"] if "columna" in index.columns else [])
     if not terms:
         return index.where(F.lit(False)).select(key)
     if len(terms) == 1:
-        return _postings_for(index, terms[0], columns).select(key).distinct()
-    parts = []
-    for i, term in enumerate(terms):
-        shifted = F.transform(F.col("posiciones"), _minus(i))
-        parts.append(_postings_for(index, term, columns).select(*group, shifted.alias(f"_p{i}")))
-    joined = reduce(lambda a, b: a.join(b, group, "inner"), parts)
-    common: Column = F.col("_p0")
-    for i in range(1, len(terms)):
-        common = F.array_intersect(common, F.col(f"_p{i}"))
-    return joined.where(F.size(common) > 0).select(key).distinct()
-
-
-def _minus(k: int):
-    """A one-argument lambda subtracting ``k`` (``transform`` reads two
-    arguments as element and index, so the offset cannot be a default)."""
-    return lambda x: x - F.lit(k)
+        return _postings_for(index, terms, columns).select(key).distinct()
+    places = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(i).alias("i")) for i, t in enumerate(terms)])
+    starts = (
+        _postings_for(index, terms, columns)
+        .select(*group, "posiciones", F.explode(F.filter(places, lambda x: x["t"] == F.col("termino"))).alias("x"))
+        .select(*group, F.explode("posiciones").alias("p"), "x.i")
+    )
+    whole = starts.groupBy(*group, F.col("p") - F.col("i")).agg(F.count("*").alias("n")).where(F.col("n") == len(terms))
+    return whole.select(key).distinct()
 
 
 def contains(df: DataFrame, index: DataFrame, key: str, text: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -153,7 +145,9 @@ def apply_to_rows(rows: DataFrame, latest: DataFrame, key: str, columns: Sequenc
 
 def term_frequencies(index: DataFrame, key: str) -> DataFrame:
     """Per term: rows (documents) holding it and its total occurrences."""
-    per_doc = index.groupBy("termino", key).agg(F.sum(F.size("posiciones")).alias("_n"))
+    per_doc = index.select("termino", F.size("posiciones").alias("_n"))
+    if "columna" in index.columns:
+        per_doc = index.groupBy("termino", key).agg(F.sum(F.size("posiciones")).alias("_n"))
     return per_doc.groupBy("termino").agg(
         F.count(F.lit(1)).cast("bigint").alias("documentos"),
         F.sum("_n").cast("bigint").alias("apariciones"),

@@ -41,12 +41,6 @@ def search(df: DataFrame, col: str, term: str | None) -> DataFrame:
     return df.where(F.coalesce(like_contains(col, term), F.lit(False)))
 
 
-def with_total(df: DataFrame, name: str = "totalItems") -> tuple[DataFrame, Column]:
-    """Attach the row count of ``df`` to every row, as a scalar subquery."""
-    total = df.select(F.count(F.lit(1)).alias(name)).scalar()
-    return df.withColumn(name, total), total
-
-
 def check_direction(direction: str | None) -> bool:
     """True for descending; raise ListingError unless ASC or DESC (any case)."""
     if direction is None or direction.upper() not in ("ASC", "DESC"):

@@ -44,15 +44,15 @@ def orphan_count(referencing: DataFrame, column: str, referenced: DataFrame, ref
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per column: type name, row count, NULL count and distinct non-NULL values.
 
-    Values are compared exactly (as text of the declared type). Columns are
+    Text values are compared by a 256-bit digest, so that long ones aren't
+    shuffled; others as text. Columns are
     unpivoted to (column, value), counted per distinct pair, then summed per
     column: two combining aggregates instead of one distinct count per column.
     """
     cols = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
-    )
+    value = lambda c: F.sha2(c, 256) if types[c] == "string" else F.col(c).cast("string")
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), value(c).alias("v")) for c in cols]))
     long = df.select(cells.alias("u")).select("u.c", "u.v")
     per_value = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
     per_col = per_value.groupBy("c").agg(

@@ -119,7 +119,7 @@ def customer_substring_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def search_term_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per term of the search column: customers holding it and total occurrences."""
-    index = fulltext.build_index(_clientes(spark, sf_dir), KEY, [SEARCH_COLUMN])
+    index = fulltext.single_column_index(_clientes(spark, sf_dir), KEY, SEARCH_COLUMN)
     return fulltext.term_frequencies(index, KEY)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordenia.operators.listing import ListingError
-from ordenia.plans.orders import get_orders
+from ordenia.plans.orders import get_orders, label_orders, listed_orders, store_listing
 from ordenia.sources.tables import SCHEMAS
 
 NOW = dt.datetime(2024, 3, 5, 17, 0)  # 12:00 local on 2024-03-05
@@ -101,3 +103,28 @@ def test_invalid_parameters(tables):
         get_orders(tables, page=0, now_utc=NOW)
     with pytest.raises(ListingError):
         get_orders(tables, order_by="no such column", now_utc=NOW)
+
+
+def test_company_and_both_ends_of_a_date_range(spark, tables):
+    d = dt.datetime
+    orders = [
+        (n, company, 1, 1, 1, 1, day, f"OC-{n}")
+        for n, company, day in [
+            (1, 1, d(2024, 3, 1)), (2, 1, d(2024, 3, 2, 23, 59, 59)), (3, 1, d(2024, 2, 29, 23, 59)),
+            (4, 1, d(2024, 3, 3)), (5, 2, d(2024, 3, 1, 12)),
+        ]
+    ]
+    made = tables | {
+        "pedidos": spark.createDataFrame(orders, SCHEMAS["pedidos"]),
+        "plan_entregas": spark.createDataFrame([(n, n, 2, d(2024, 3, 9)) for n in range(1, 6)], SCHEMAS["plan_entregas"]),
+    }
+    assert ids(get_orders(made, company_id=1, date_from="2024-03-01", date_to="02/03/2024", now_utc=NOW)) == [2, 1]
+
+
+def test_listing_is_stored_only_if_every_text_fits(spark, tables, scratch):
+    rows = label_orders(listed_orders(tables, today=NOW.date()))
+    assert store_listing(rows, f"{scratch}/fits").isEmpty()
+    assert spark.read.parquet(f"{scratch}/fits").count() == 3
+    long = rows.withColumn("Número de orden", F.when(F.col("_id") == 3, F.repeat(F.lit("ñ"), 101)).otherwise(F.repeat(F.lit("ñ"), 100)))
+    assert [tuple(r) for r in store_listing(long, f"{scratch}/wide").collect()] == [(3, "Número de orden", 101, 100)]
+    assert not os.path.exists(f"{scratch}/wide")
