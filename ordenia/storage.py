@@ -78,6 +78,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in folder ``path``, sorted; none when it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small marker file (commit record) at ``path``, failing if present."""
     jvm = spark.sparkContext._jvm

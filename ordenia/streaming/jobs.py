@@ -20,7 +20,7 @@ from ordenia.plans import orders as order_jobs
 from ordenia.plans.clients import SYNC_CLOCK_UTC, apply_batches
 from ordenia.plans.search import CHANGE_COLUMNS, INDEXED_COLUMNS, KEY
 from ordenia.sources.tables import SCHEMAS, read_table
-from ordenia.storage import new_run_dir, path_exists, read_marker, write_marker
+from ordenia.storage import names_in, new_run_dir, path_exists, read_marker, write_marker
 from ordenia.streaming.upkeep import VersionedTable, run_upkeep, table_stream
 
 
@@ -34,7 +34,7 @@ def track_index_changes(
     effect and copies change nothing. Returns the current index.
     """
     initial = fulltext.build_index(initial_rows, KEY, INDEXED_COLUMNS)
-    table = VersionedTable(spark, f"{out_dir}/index", initial.schema)
+    table = VersionedTable(spark, f"{out_dir}/index", initial.schema, KEY)
     table.initialise(initial)
     packed = F.struct(F.col("seq"), *[F.col(c) for c in CHANGE_COLUMNS])
     latest = changes.groupBy(KEY).agg(F.max_by(packed, F.col("seq")).alias("_c")).select(KEY, "_c.*")
@@ -59,7 +59,7 @@ def track_order_extract(spark: SparkSession, extract: DataFrame, pedidos: DataFr
     keeps, per order, the row with the latest ``extraido`` seen so far.
     """
     cols = order_jobs.ORDER_COLUMNS
-    table = VersionedTable(spark, f"{out_dir}/pedidos", SCHEMAS["pedidos"])
+    table = VersionedTable(spark, f"{out_dir}/pedidos", SCHEMAS["pedidos"], "id_pedido")
     table.initialise(pedidos)
     packed = F.struct(*[F.col(c) for c in cols if c != "id_pedido"], F.col("extraido"))
     latest = (
@@ -91,13 +91,14 @@ def track_delivery_counts(spark: SparkSession, deliveries: DataFrame, out_dir: s
     """
     schema = "id_pedido bigint, n_entregas bigint"
     empty = spark.createDataFrame([], schema)
-    table = VersionedTable(spark, f"{out_dir}/conteos", empty.schema)
+    table = VersionedTable(spark, f"{out_dir}/conteos", empty.schema, "id_pedido")
     table.initialise(empty)
     visible = deliveries.where(F.col("id_estado").isNotNull() & (F.col("id_estado") != F.lit(order_jobs.CANCELLED)))
     counts = visible.groupBy("id_pedido").agg(F.count("id_plan_entrega").cast("bigint").alias("n_entregas"))
 
     def apply(current: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
-        return current.join(batch.select("id_pedido"), "id_pedido", "left_anti").unionByName(batch)
+        counted = batch.select(F.col("id_pedido").alias("_id"))
+        return current.join(counted, F.col("id_pedido").eqNullSafe(F.col("_id")), "left_anti").unionByName(batch)
 
     run_upkeep(counts, table, apply, f"{out_dir}/checkpoint", once=once)
     return table.current()
@@ -134,12 +135,7 @@ def track_client_sync(
 
     def latest_commit() -> dict | None:
         path = f"{out_dir}/commits"
-        if not path_exists(spark, path):
-            return None
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+        names = names_in(spark, path)
         return json.loads(read_marker(spark, f"{path}/{names[-1]}")) if names else None
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

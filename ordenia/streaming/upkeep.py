@@ -2,10 +2,10 @@
 
 A streaming query (usually a stateful aggregate whose state store keeps the
 latest value per key) feeds ``foreachBatch``. Each micro-batch turns the
-current version of the output table into a new one under a fresh folder and
-then writes a commit record named by the batch id. A micro-batch replayed
-after a restart finds its commit record and is skipped, so nothing is lost
-and nothing is applied twice; Spark's own checkpoint holds source offsets
+current version of the output table into a new one, rewriting only the parts
+that hold changed keys, and then writes a commit record named by the batch
+id. A micro-batch replayed after a restart finds its commit record and is
+skipped, so nothing is lost and nothing is applied twice; Spark's own checkpoint holds source offsets
 and aggregation state.
 """
 
@@ -16,13 +16,17 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordenia.sources.tables import SCHEMAS
-from ordenia.storage import is_folder, path_exists, read_marker, write_marker
+from ordenia.storage import is_folder, names_in, path_exists, read_marker, write_marker, write_version
 
 Apply = Callable[[DataFrame, DataFrame, int], DataFrame]
 
+#: Column that tells a row's part; it names the folders and isn't stored in the rows.
+PART = "_parte"
+
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` that land in folder ``base``.
@@ -42,50 +46,56 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
 
 
 class VersionedTable:
-    """A table whose versions are folders and whose history is commit records."""
+    """A table kept in parts by a hash of its key, with a commit record for each version.
+
+    A record names the folder of every part. A new version writes only the parts
+    whose keys changed and takes the others over from the version before. More
+    ``parts`` suit larger tables; the number is fixed when a table is begun.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, parts: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.part = F.pmod(F.xxhash64(key), F.lit(parts)).alias(PART)
 
     def _commit_path(self, batch_id: int) -> str:
         return f"{self.root}/commits/{batch_id + 1:012d}.json"
 
-    def _commits(self) -> list[str]:
-        path = f"{self.root}/commits"
-        if not path_exists(self.spark, path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if str(s.getPath().getName()).endswith(".json"))
+    def folders(self) -> dict[str, str]:
+        """Folder of each part that has rows, in the latest committed version."""
+        names = [n for n in names_in(self.spark, f"{self.root}/commits") if n.endswith(".json")]
+        if not names:
+            raise RuntimeError(f"{self.root} has no committed version")
+        return json.loads(read_marker(self.spark, f"{self.root}/commits/{names[-1]}"))["parts"]
 
     def initialise(self, initial: DataFrame) -> None:
         """Write version zero once (commit record 0); later calls do nothing."""
-        first = f"{self.root}/commits/{0:012d}.json"
-        if path_exists(self.spark, first):
-            return
-        folder = f"{self.root}/versions/init-{uuid.uuid4().hex[:12]}"
-        initial.select([f.name for f in self.schema.fields]).write.parquet(folder)
-        write_marker(self.spark, first, json.dumps({"batch": -1, "version": folder}))
+        if not self.committed(-1):
+            self._write(initial, -1, {})
 
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._commit_path(batch_id))
 
-    def current(self) -> DataFrame:
-        """The latest committed version."""
-        names = self._commits()
-        if not names:
-            raise RuntimeError(f"{self.root} has no committed version")
-        entry = json.loads(read_marker(self.spark, f"{self.root}/commits/{names[-1]}"))
-        return self.spark.read.schema(self.schema).parquet(entry["version"])
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that hold the keys of ``rows``."""
+        return {str(r[0]) for r in rows.select(self.part).distinct().collect()}
+
+    def current(self, parts: set[str] | None = None) -> DataFrame:
+        """The latest committed version, or only some parts of it."""
+        paths = [path for part, path in self.folders().items() if parts is None or part in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def commit(self, df: DataFrame, batch_id: int, parts: set[str]) -> None:
+        """Replace ``parts`` by the rows of ``df`` as the version of ``batch_id``."""
+        self._write(df, batch_id, {part: path for part, path in self.folders().items() if part not in parts})
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as the version of ``batch_id`` and commit it."""
-        folder = f"{self.root}/versions/b{batch_id}-{uuid.uuid4().hex[:12]}"
-        df.select([f.name for f in self.schema.fields]).write.parquet(folder)
-        write_marker(self.spark, self._commit_path(batch_id), json.dumps({"batch": batch_id, "version": folder}))
+    def _write(self, df: DataFrame, batch_id: int, kept: dict[str, str]) -> None:
+        folder = f"{self.root}/versions/{batch_id + 1}-{uuid.uuid4().hex[:12]}"
+        rows = df.select(*self.schema.names, self.part).hint("rebalance", PART)
+        rows.write.partitionBy(PART).parquet(folder)
+        written = {n.split("=")[1]: f"{folder}/{n}" for n in names_in(self.spark, folder) if n.startswith(f"{PART}=")}
+        write_marker(self.spark, self._commit_path(batch_id), json.dumps({"batch": batch_id, "parts": kept | written}))
 
 
 def run_upkeep(
@@ -98,7 +108,8 @@ def run_upkeep(
 ):
     """Start the streaming query that keeps ``table`` current.
 
-    ``apply(current, batch, batch_id)`` returns the next version. With
+    ``apply(current, batch, batch_id)`` gets the parts of the table that hold
+    keys of the batch and returns their next version, each key by itself. With
     ``once`` the query processes what is available and stops (use it for
     scheduled runs and tests); otherwise it keeps running.
     """
@@ -106,7 +117,9 @@ def run_upkeep(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        table.commit(apply(table.current(), batch, batch_id), batch_id)
+        rows = write_version(batch, f"{table.root}/batches/{batch_id}-{uuid.uuid4().hex[:12]}")
+        parts = table.parts_of(rows)
+        table.commit(apply(table.current(parts), rows, batch_id), batch_id, parts)
 
     writer = updates.writeStream.outputMode(output_mode).foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")

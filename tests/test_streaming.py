@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from ordenia.operators import fulltext
 from ordenia.sources.tables import SCHEMAS
 from ordenia.streaming import jobs
-from ordenia.streaming.upkeep import table_stream
+from ordenia.streaming.upkeep import VersionedTable, table_stream
 
 
 def write_files(df, folder, name, parts):
@@ -76,3 +77,23 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
         query.awaitTermination()
         counts[folder] = spark.table("landed").count()
     assert set(counts.values()) == {table.count()}
+
+
+def test_a_small_batch_rewrites_only_the_parts_of_its_keys(spark, scratch):
+    d = dt.datetime(2025, 1, 1)
+    df = spark.createDataFrame([(i, i, 1, d) for i in range(300)] + [(999, 7, 1, d), (1000, None, 1, d), (1001, None, 1, d)], SCHEMAS["plan_entregas"])
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    write_files(df, src, "plan_entregas", [F.col("id_plan_entrega") < 300])
+    jobs.track_delivery_counts(spark, table_stream(spark, src, "plan_entregas"), out)
+    table = VersionedTable(spark, f"{out}/conteos", spark.createDataFrame([], "id_pedido bigint, n_entregas bigint").schema, "id_pedido")
+    before = table.folders()
+    for later, keys in ((999, [(7,)]), (1000, [(None,)]), (1001, [(None,)])):
+        write_files(df, f"{scratch}/{later}", "plan_entregas", [F.col("id_plan_entrega") == later])
+        os.rename(f"{scratch}/{later}/plan_entregas-000.parquet", f"{src}/plan_entregas-{later}.parquet")
+        counts = jobs.track_delivery_counts(spark, table_stream(spark, src, "plan_entregas"), out)
+        after = table.folders()
+        changed = {part for part in after if after[part] != before.get(part)}
+        assert changed == table.parts_of(spark.createDataFrame(keys, "id_pedido bigint"))
+        before = after
+    got = {r["id_pedido"]: r["n_entregas"] for r in counts.collect()}
+    assert counts.count() == 301 and got[7] == 2 and got[None] == 2 and got[8] == 1
