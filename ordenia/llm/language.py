@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordenia.llm.common import ascii_lower, read_rows, stored, words
+from ordenia.llm.common import ascii_lower, let, read_rows, stored, words
 
-#: Words with at least this share of all training tokens are known to every task; there are at most 1,000,000.
-WORD_SHARE = 1e-6
-#: Pairs with at least this share are seated in the restaurant of their first word; there are at most 50,000.
-PAIR_SHARE = 2e-5
 #: Gibbs sweeps that are left out, and those whose seatings are averaged.
 BURN_IN, SAMPLES = 10, 20
+#: Shorter runs before that one, after each of which tasks exchange the table counts of contexts.
+EXCHANGES = 2
+#: Pairs that one task seats, about.
+TASK_PAIRS = 500_000
 #: Strength and discount of the restaurants of single contexts; strength of the one that they share, for each word.
 CONTEXT_STRENGTH, CONTEXT_DISCOUNT, STRENGTH_PER_WORD = 10.0, 0.5, 0.3
 
@@ -29,30 +27,13 @@ def tokens(text: Column) -> Column:
     return F.transform(F.concat(words(ascii_lower(text)), F.array(F.lit(" "))), lambda w: F.xxhash64(w))
 
 
-def _places(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Place of each hash in the sorted array ``known``; -1 if it isn't there."""
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return np.where(known[at] == hashes, at, -1)
-
-
-def _contexts(places: np.ndarray, ends: np.ndarray, end_place: int) -> np.ndarray:
-    """The word before each token; a text begins after an end."""
-    before = np.concatenate([[end_place], places[:-1]])
-    before[ends[:-1]] = end_place
-    return before
-
-
-def _count_pairs(known: np.ndarray, end_place: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(0)
-            places = _places(known, lists.flatten().to_numpy())
-            before = _contexts(places, np.cumsum(lists.value_lengths().to_numpy()), end_place)
-            both = (places >= 0) & (before >= 0)
-            pair, n = np.unique(before[both] * len(known) + places[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
-
-    return count
+def token_pairs(text: Column) -> Column:
+    """Each token of a text with the one before it; a text begins after an end."""
+    end = F.xxhash64(F.lit(" "))
+    return let(
+        tokens(text),
+        lambda ts: F.transform(ts, lambda t, i: F.struct(F.when(i == 0, end).otherwise(F.get(ts, i - 1)).alias("context"), t.alias("word"))),
+    )
 
 
 def seat(customers: np.ndarray, prior: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -72,91 +53,73 @@ def seat(customers: np.ndarray, prior: np.ndarray, strength: np.ndarray, discoun
     return tables
 
 
-@dataclass(frozen=True)
-class Seating:
-    """Averages over the sampled seatings; probabilities of a word after a context add up to 1."""
-
-    word: np.ndarray  # chance of each known word without context
-    by_count: np.ndarray  # chance of a rarer word, by its count
-    unseen: float
-    pair: np.ndarray  # what the context's own tables add for each pair
-    back_off: np.ndarray  # weight of the shared restaurant after each context
-
+def _sweep(n_words: int, discount: float, guests: float, tables: float, burn_in: int, samples: int, seed: int):
+    """Gibbs sampling of all tables that serve the words of a partition.
 
-def sample_seatings(
-    word_counts: np.ndarray, rare_counts: np.ndarray, rare_words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray,
-    n_words: int, seed: int = 3,
-) -> Seating:
-    """Gibbs sampling of the tables in all restaurants.
+    Rows are pairs (word, context, n, tables of the context), and for each word
+    one without context, whose n counts the contexts that it follows once: they
+    have one table each. ``guests`` and ``tables`` are those of the whole shared
+    restaurant. Returns the rows with their average tables; those without
+    context have the word's customers and tables in the shared restaurant.
+    """
+    strength = 10 + STRENGTH_PER_WORD * n_words
+    base, new, everyone = 1 / (n_words + 1), strength + discount * tables, strength + guests
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if b.num_rows]
+        if not rows:
+            return
+        rows = pa.Table.from_batches(rows).sort_by([("word", "ascending"), ("context", "ascending")])
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        alone = rows["context"].is_null().to_numpy()
+        count = rows["n"].to_numpy()
+        own = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * rows["tables"].to_numpy()[~alone]
+        word = np.searchsorted(rows["word"].to_numpy()[alone], rows["word"].to_numpy()[~alone])
+        once, pairs = count[alone], count[~alone]
+        seats = np.ones(len(pairs))
+        total, served, shared = np.zeros(len(pairs)), np.zeros(len(once)), np.zeros(len(once))
+        for sweep in range(burn_in + samples):
+            customers = once + np.bincount(word, seats, len(once)).astype("i8")
+            word_tables = seat(customers, np.full(len(once), base), np.full(len(once), new), discount, rng)
+            chance = (customers - discount * word_tables + new * base) / everyone
+            seats = seat(pairs, chance[word], own, CONTEXT_DISCOUNT, rng)
+            if sweep >= burn_in:
+                total, served, shared = total + seats, served + customers, shared + word_tables
+        n, average = count.astype(float), np.zeros(len(count))
+        n[alone], average[alone], average[~alone] = served / samples, shared / samples, total / samples
+        out = pa.table([rows["context"], rows["word"], pa.array(n), pa.array(average)], ["context", "word", "n", "tables"])
+        yield from out.to_batches(max_chunksize=50_000)
+
+    return sample
+
+
+def seat_pairs(pairs: DataFrame, vocabulary: DataFrame, n_words: int, discount: float, seed: int = 3) -> DataFrame:
+    """Average tables of every pair seen twice or more, and customers and tables of every word: context, word, n, tables.
 
     Each context word has a restaurant; its tables are customers of the
     restaurant that all contexts share, whose dishes are drawn evenly from the
-    ``n_words`` words and one for all unknown words. Customers of a pair too rare
-    to be listed each send one customer to the shared restaurant. ``rare_words``
-    words have each of ``rare_counts``; one draw of several stands for them.
+    ``n_words`` words and one for all unknown words. A task seats all pairs that
+    end in its words. So a context's restaurant is spread over tasks, which
+    learn its number of tables from each other between runs.
     """
-    rng, n, replicas = np.random.default_rng(seed), len(word_counts), 16
-    context, word = pairs // max(n, 1), pairs % max(n, 1)
-    held = np.bincount(context, pair_counts, n)
-    direct = word_counts - np.bincount(word, pair_counts, n)
-    once, twice = (int(rare_words[rare_counts == c].sum()) for c in (1, 2))
-    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
-    base, strength = 1 / (n_words + 1), 10 + STRENGTH_PER_WORD * n_words
-    rare = np.repeat(rare_counts, replicas)
-    tables = np.ones(len(pairs))
-    word_tables, rare_tables = np.minimum(word_counts, 1).astype(float), np.ones(len(rare_counts))
-    total = {k: 0.0 for k in ("word", "by_count", "unseen", "pair", "back_off")}
-    for sweep in range(BURN_IN + SAMPLES):
-        customers = (direct + np.bincount(word, tables, n)).astype("i8")
-        new = strength + discount * (word_tables.sum() + rare_tables @ rare_words)
-        word_tables = seat(customers, np.full(n, base), np.full(n, new), discount, rng)
-        drawn = seat(rare, np.full(len(rare), base), np.full(len(rare), new), discount, rng)
-        rare_tables = drawn.reshape(-1, replicas).mean(axis=1)
-        new = strength + discount * (word_tables.sum() + rare_tables @ rare_words)
-        everyone = strength + customers.sum() + rare_counts @ rare_words
-        chance = (customers - discount * word_tables + new * base) / everyone
-        own = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * np.bincount(context, tables, n)
-        tables = seat(pair_counts, chance[word], own[context], CONTEXT_DISCOUNT, rng)
-        if sweep >= BURN_IN:
-            guests = CONTEXT_STRENGTH + word_counts
-            left = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * np.bincount(context, tables, n) + word_counts - held
-            total["word"] += chance
-            total["by_count"] += (rare_counts - discount * rare_tables + new * base) / everyone
-            total["unseen"] += new * base / everyone
-            total["pair"] += (pair_counts - CONTEXT_DISCOUNT * tables) / guests[context]
-            total["back_off"] += left / guests
-    return Seating(**{k: v / SAMPLES for k, v in total.items()})
-
-
-def _score(known: np.ndarray, seen: np.ndarray, base: np.ndarray, pairs: np.ndarray, model: Seating, end_place: int):
-    """Scores known words where they stand and lists the others, which are looked up in the table of all words."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        back_off = np.append(model.back_off, 1.0)  # the last is for contexts without a restaurant
-        for batch in batches:
-            lists = batch.column(1)
-            hashes, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype("i8")
-            places, ends = _places(known, hashes), np.cumsum(lengths)
-            before = _contexts(places, ends, end_place)
-            found = places >= 0
-            pair = _places(pairs, np.where(found & (before >= 0), before * len(known) + places, -1))
-            chance = back_off[before] * np.where(found, model.word[places], 1.0) + np.where(pair >= 0, model.pair[pair], 0.0)
-            text = np.repeat(np.arange(len(lengths)), lengths)
-            add = lambda values: pa.array(np.bincount(text, values, len(lengths)))
-            rare = np.bincount(text[~found], minlength=len(lengths))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(row, row + len(lengths))), batch.column(0), pa.array(lengths),
-                    pa.array(np.bincount(text, found & seen[places], len(lengths)).astype("i8")),
-                    add(np.where(found, base[places], 0.0)), add(np.log10(chance)),
-                    pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype("i4"), pa.array(hashes[~found])),
-                ],
-                ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"],
-            )
-            row += len(lengths)
-
-    return score
+    followers = vocabulary.select(F.col("token").alias("context"), "followers")
+    repeated = stored(pairs.where("n > 1").join(followers, "context"), "language-repeated")
+    alone = vocabulary.where("n > 0").select(F.col("token").alias("word"), F.lit(None).cast("long").alias("context"), F.col("once").alias("n"), F.lit(0.0).alias("tables"))
+    parts = max(pairs.sparkSession.sparkContext.defaultParallelism, -(-(repeated.count() + n_words) // TASK_PAIRS))
+    guests, tables = float(vocabulary.agg(F.coalesce(F.sum("followers"), F.lit(0))).first()[0]), float(n_words)
+    more = None
+    for run in range(EXCHANGES + 1):
+        last = run == EXCHANGES
+        now = repeated.withColumn("more", F.lit(0.0)) if more is None else repeated.join(more, "context")
+        rows = now.select("word", "context", "n", (F.col("followers") + F.col("more")).alias("tables")).unionByName(alone)
+        step = _sweep(n_words, discount, guests, tables, *((BURN_IN, SAMPLES) if last else (BURN_IN // 2, BURN_IN // 2)), seed + run)
+        seated = rows.repartition(parts, "word").mapInArrow(step, "context long, word long, n double, tables double")
+        if last:
+            return stored(seated, "language-seated")
+        sums = stored(seated.groupBy("context").agg(F.sum("n").alias("n"), F.sum("tables").alias("tables"), F.count("*").alias("pairs")), "language-tables")
+        if shared := sums.where("context is null").first():
+            guests, tables = shared["n"], shared["tables"]
+        more = sums.where("context is not null").select("context", (F.col("tables") - F.col("pairs")).alias("more"))
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -165,69 +128,58 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (word counts plus one) and score (the
     Pitman-Yor model); the perplexity is 10 ** (-score / n_tokens). Null and empty texts are an end token only. Counts
-    cover all training rows, repeated ones each. If no row is to learn from,
-    every word is unknown and has probability 1.
+    cover all training rows, repeated ones each, and every pair of words in them.
+    If no row is to learn from, every word is unknown and has probability 1.
     """
-    counts = stored(
-        docs.where(learn).select(F.explode(tokens(F.col("text"))).alias("token")).groupBy("token").agg(F.count("*").alias("n")),
-        "language-words",
-    )
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = F.col("n") >= WORD_SHARE * n_tokens
-    end_hash = docs.sparkSession.range(1).select(F.xxhash64(F.lit(" "))).first()[0]
-    # one row stands in for the end token where nothing was learned
-    words_ = counts.where(common | (F.col("token") == end_hash)).toPandas()
-    if words_.empty:
-        words_ = pd.DataFrame({"token": [end_hash], "n": [0]})
-    words_ = words_.sort_values("token")
-    known, word_counts = words_["token"].to_numpy("i8"), words_["n"].to_numpy("i8")
-    end_place = int(np.searchsorted(known, end_hash))
-    others = counts.where(~common & (F.col("token") != end_hash))
-    by_count = others.groupBy("n").agg(F.count("*").alias("words")).orderBy("n").toPandas()
-
-    paired = word_counts >= PAIR_SHARE * n_tokens
-    paired[end_place] = True
-    leading = known[paired]
-    pairs = (
-        docs.where(learn).select(tokens(F.col("text")).alias("tokens"))
-        .mapInArrow(_count_pairs(leading, int(np.searchsorted(leading, end_hash))), "pair long, n long")
-        .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= PAIR_SHARE * n_tokens).toPandas()
+    found = docs.select(F.coalesce(learn, F.lit(False)).cast("long").alias("learn"), F.inline(token_pairs(F.col("text"))))
+    pairs = stored(found.groupBy("context", "word").agg(F.sum("learn").alias("n")), "language-pairs")
+    single, none = (F.col("n") == 1).cast("long"), F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("word").alias("token"), F.col("n").alias("n"), single.alias("once"), none.alias("followers")),
+        F.struct(F.col("context").alias("token"), none.alias("n"), none.alias("once"), F.lit(1).cast("long").alias("followers")),
     )
-    place = np.flatnonzero(paired)
-    code = pairs["pair"].to_numpy("i8")
-    pairs = pairs.assign(pair=place[code // len(leading)] * len(known) + place[code % len(leading)]).sort_values("pair")
-    codes = pairs["pair"].to_numpy("i8")
-    model = sample_seatings(
-        word_counts, by_count["n"].to_numpy("i8"), by_count["words"].to_numpy("i8"), codes, pairs["n"].to_numpy("i8"), n_words
+    vocabulary = stored(
+        pairs.where("n > 0").select(F.inline(sides)).groupBy("token").agg(*(F.sum(c).alias(c) for c in ("n", "once", "followers"))),
+        "language-words",
     )
-    if not len(codes):
-        codes, model = np.array([-2]), Seating(model.word, model.by_count, model.unseen, np.zeros(1), model.back_off)
-
-    size = n_tokens + n_words + 1
-    base = np.log10((word_counts + 1) / size)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(
-        docs.select("doc_id", tokens(F.col("text")).alias("tokens")).mapInArrow(
-            _score(known, word_counts > 0, base, codes, model, end_place),
-            f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, rare array<bigint>",
+    n_tokens, n_words, once, twice = vocabulary.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    ).first()
+    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
+    seated = seat_pairs(pairs, vocabulary, n_words, discount)
+
+    # averages keep the chances of all words after a context at a sum of 1
+    guests, tables = seated.where("context is null").agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+    strength, size = 10 + STRENGTH_PER_WORD * n_words, n_tokens + n_words + 1
+    unseen = (strength + discount * tables) / (n_words + 1) / (strength + guests)
+    shared = seated.where("context is null").select("word", ((F.col("n") - discount * F.col("tables")) / (strength + guests) + unseen).alias("chance"))
+    more = seated.where("context is not null").groupBy(F.col("context").alias("token")).agg(F.sum(F.col("tables") - 1).alias("more"))
+    everyone = CONTEXT_STRENGTH + F.col("n")
+    model = stored(
+        vocabulary.join(more, "token", "left").join(shared.withColumnRenamed("word", "token"), "token").select(
+            "token", "n", "chance", everyone.alias("everyone"),
+            ((CONTEXT_STRENGTH + CONTEXT_DISCOUNT * (F.col("followers") + F.coalesce("more", F.lit(0.0)))) / everyone).alias("back_off"),
         ),
-        "language-scored",
+        "language-model",
     )
-    chances = docs.sparkSession.createDataFrame(
-        [(int(n), float(p)) for n, p in zip(by_count["n"], np.atleast_1d(model.by_count))], "n long, chance double"
-    )
-    looked_up = others.join(stored(chances, "language-chances"), "n").select("token", "n", "chance")
-    rest = (
-        scored.select("row", F.explode("rare").alias("token")).join(looked_up, "token", "left")
-        .groupBy("row").agg(
-            F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / size)).alias("base_rest"),
-            F.sum(F.log10(F.coalesce("chance", F.lit(float(model.unseen))))).alias("score_rest"),
-        )
+    every = pairs.where("n < 2").select("context", "word", F.col("n").cast("double").alias("n"), F.col("n").cast("double").alias("tables"))
+    own = F.coalesce((F.col("n") - CONTEXT_DISCOUNT * F.col("tables")) / F.col("everyone"), F.lit(0.0))
+    chances = stored(
+        every.unionByName(seated.where("context is not null"))
+        .join(model.select(F.col("token").alias("context"), "everyone", "back_off"), "context", "left")
+        .join(model.select(F.col("token").alias("word"), F.col("n").alias("seen"), "chance"), "word", "left")
+        .select(
+            "context", "word", F.col("seen").isNotNull().cast("long").alias("known"),
+            F.log10((F.coalesce("seen", F.lit(0)) + 1) / size).alias("base"),
+            F.log10(own + F.coalesce("back_off", F.lit(1.0)) * F.coalesce("chance", F.lit(unseen))).alias("score"),
+        ),
+        "language-chances",
     )
-    more = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", more("n_known", "known").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        more("base", "base_rest").alias("base_score"), more("score", "score_rest").alias("score"),
+    return (
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").select("row", "doc_id", F.inline(token_pairs(F.col("text"))))
+        .join(chances, ["context", "word"]).groupBy("row", "doc_id")
+        .agg(F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+        .select("doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 

@@ -154,6 +154,15 @@ def test_language_model_prefers_what_it_has_seen(spark):
     assert scored[103].base_score == pytest.approx(np.log10(51 / 357))
 
 
+def test_language_model_learns_rare_pairs(spark):
+    # each pair is 3 of 180,000 tokens; both orders of the same words differ only in their pairs
+    rows = [(i, " ".join(f"a{i * 30 + j} b{i * 30 + j}" for j in range(30))) for i in range(1000)] * 3
+    rows += [(5000, "a7 b7 a8 b8"), (5001, "b7 a7 b8 a8")]
+    scored = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 5000).where("doc_id >= 5000").collect()}
+    assert scored[5000].n_known == scored[5001].n_known == 5
+    assert scored[5000].score > scored[5001].score + 1
+
+
 def test_language_model_without_training_rows(spark):
     rows = score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False)).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(3, 0, 0)]
