@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ from ordenia.llm.common import read_rows, stored
 
 #: Hash tables, and buckets that a query looks into in each, out of twice the padded dimension.
 TABLES, PROBES = 12, 20
+#: Vectors are hashed together with those whose length differs by less than about this factor.
+LENGTH_STEP = 1.25
 #: Vectors of a bucket, and queries for it, that one step compares.
 BLOCK = 4000
 
@@ -36,11 +39,12 @@ def nearest_axes(rotated: np.ndarray, probes: int) -> np.ndarray:
     return np.take_along_axis(top, np.argsort(-np.take_along_axis(both, top, axis=1), axis=1), axis=1)
 
 
-def hash_vectors(vectors: np.ndarray, longest: float, queries: np.ndarray, tables: int, probes: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_vectors(vectors: np.ndarray, longest: np.ndarray, queries: np.ndarray, tables: int, probes: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets (table * 2 * dimension + axis) of vectors as stored, and of those that are queries as probed.
 
-    A further coordinate fills stored vectors up to the length of the longest
-    one and is 0 for queries. The largest inner product is then the smallest angle.
+    A further coordinate fills stored vectors up to ``longest``, the greatest
+    length in their band, and is 0 for queries. The largest inner product of a
+    band is then the smallest angle.
     """
     lengths = np.sqrt((vectors**2).sum(axis=1))
     width = 1 << int(vectors.shape[1]).bit_length()
@@ -57,20 +61,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype("f8").reshape(len(column), -1)
 
 
-def _hasher(longest: float, tables: int, probes: int):
+def _hasher(tables: int, probes: int):
     def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             asks = batch.column(2).to_numpy(zero_copy_only=False)
-            own, probed = hash_vectors(_matrix(batch.column(1)), longest, asks, tables, probes)
+            own, probed = hash_vectors(_matrix(batch.column(1)), batch.column(4).to_numpy(), asks, tables, probes)
             probes_of = np.zeros(len(asks), "i8")
             probes_of[asks] = probed.shape[1]
             lists = [
                 pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype="i4") * tables, pa.array(own.ravel().astype("i4"))),
                 pa.ListArray.from_arrays(np.append(0, np.cumsum(probes_of)).astype("i4"), pa.array(probed.ravel().astype("i4"))),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["vec_id", "embedding", "own", "probed"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *lists], ["vec_id", "embedding", "band", "own", "probed"])
 
     return hash_
 
@@ -112,8 +116,10 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 20, tables: int =
     non-finite numbers take no part, nor do those of another dimension than most,
     or without an id. Rows with the same vec_id count as one, the least in order.
 
-    Every vector is in one bucket of each table: the signed axis nearest to it
-    after a rotation. Queries look into the buckets of their nearest axes. Of
+    Vectors of similar length form a band. Each is in one bucket of each table:
+    the signed axis nearest to it after a rotation. Queries look into the buckets
+    of their nearest axes in every band; those that find fewer than ``k`` vectors
+    are compared with all. Of
     equal vectors only the ``k + 1`` of least id can be among the nearest ``k``, so
     only they are stored. Large buckets are compared in blocks.
     """
@@ -130,31 +136,48 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 20, tables: int =
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.col("size") == common["size"]).drop("size")
-    longest = usable.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)))).first()[0]
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
+    # half steps part the bands, so vectors scaled to length 1 share one
+    usable = usable.withColumn("length", length).withColumn("band", F.round(F.log("length") / math.log(LENGTH_STEP)).cast("int"))
+    bands = stored(usable.groupBy("band").agg(F.max("length").alias("longest")), "neighbours-bands")
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    kept = usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).select("vec_id", "embedding", F.lit(False).alias("asks"))
+    kept = usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).select("vec_id", "embedding", F.lit(False).alias("asks"), "band")
     # a vector may be a query without being stored
-    both = kept.unionByName(usable.where(asks).select("vec_id", "embedding", F.lit(True).alias("asks")))
+    both = kept.unionByName(usable.where(asks).select("vec_id", "embedding", F.lit(True).alias("asks"), "band"))
     hashed = stored(
-        both.mapInArrow(_hasher(longest, tables, probes), "vec_id long, embedding array<double>, own array<int>, probed array<int>"),
+        both.join(bands, "band").select("vec_id", "embedding", "asks", "band", "longest")
+        .mapInArrow(_hasher(tables, probes), "vec_id long, embedding array<double>, band int, own array<int>, probed array<int>"),
         "neighbours-hashed",
     )
-    placed = hashed.where(F.size("probed") == 0).select("vec_id", "embedding", F.lit(False).alias("asks"), F.explode("own").alias("bucket"))
+    placed = hashed.where(F.size("probed") == 0).select("vec_id", "embedding", F.lit(False).alias("asks"), "band", F.explode("own").alias("bucket"))
     asked = hashed.where(F.size("probed") > 0).select("vec_id", "embedding", F.lit(True).alias("asks"), F.explode("probed").alias("bucket"))
     sizes = stored(
-        placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+        placed.groupBy("band", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
         .join(asked.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("turns")), "bucket"),
         "neighbours-buckets",
     )
     own, every = lambda n: F.array(F.pmod(F.xxhash64("vec_id"), F.col(n))), lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    blocks = placed.join(sizes, "bucket").withColumn("part", F.explode(own("parts"))).withColumn("turn", F.explode(every("turns"))).unionByName(
+    blocks = placed.join(sizes, ["band", "bucket"]).withColumn("part", F.explode(own("parts"))).withColumn("turn", F.explode(every("turns"))).unionByName(
         asked.join(sizes, "bucket").withColumn("part", F.explode(every("parts"))).withColumn("turn", F.explode(own("turns")))
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = stored(
+        blocks.select("band", "bucket", "part", "turn", "vec_id", "embedding", "asks").groupBy("band", "bucket", "part", "turn")
+        .applyInArrow(_compare(k), result).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")),
+        "neighbours-found",
+    )
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+    short = stored(hashed.where(F.size("probed") > 0).join(enough, "vec_id", "left_anti").select("vec_id", "embedding", F.lit(True).alias("asks")), "neighbours-short")
+    if n_short := short.count():
+        every_vector = hashed.where(F.size("probed") == 0).select("vec_id", "embedding", F.lit(False).alias("asks"))
+        counts = lambda df: df.withColumn("parts", F.lit(-(-every_vector.count() // BLOCK))).withColumn("turns", F.lit(-(-n_short // BLOCK)))
+        whole = counts(every_vector).withColumn("part", F.explode(own("parts"))).withColumn("turn", F.explode(every("turns"))).unionByName(
+            counts(short).withColumn("part", F.explode(every("parts"))).withColumn("turn", F.explode(own("turns")))
+        )
+        rest = whole.select("part", "turn", "vec_id", "embedding", "asks").groupBy("part", "turn").applyInArrow(_compare(k), result)
+        found = found.join(enough.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(rest)
     return (
-        blocks.select("bucket", "part", "turn", "vec_id", "embedding", "asks").groupBy("bucket", "part", "turn")
-        .applyInArrow(_compare(k), result).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
     )
 
 

@@ -119,6 +119,20 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_neighbours_are_complete_in_small_tables_and_beside_a_long_vector(spark):
+    rng = np.random.default_rng(1)
+    few = spark.createDataFrame(list(enumerate(rng.normal(size=(15, 64)).tolist())), "vec_id long, embedding array<double>")
+    assert nearest_vectors(few, F.lit(True)).count() == 15 * 14
+    vectors = rng.normal(size=(1500, 64))
+    vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+    vectors[1] *= 10
+    found = nearest_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
+    best = {(q * 20, v) for q, row in enumerate(np.argsort(-scores)[:, :20]) for v in row}
+    assert len(found) == 75 * 20 and len(best & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(best)
+
+
 PIECES = [None, "", " ", "  two  spaces ", "▁ mark", "line\nfeed\r\n", "é 漢字 😀 ①", "</s> <0x41> <unk>", "\x00", "a" * (LONG + 50), text(300, 7)]
 
 
