@@ -78,9 +78,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((found, text))
             found, text = found[order], text[order]
             new = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (text[1:] != text[:-1]))[: len(found)])
-            counts = np.diff(np.append(new, len(found)))
             items, text = found[new], text[new]
-            signed = prob_minhash(items, 1 + np.log(counts), text, batch.num_rows, BANDS * BAND_ROWS)
+            signed = prob_minhash(items, np.ones(len(items)), text, batch.num_rows, BANDS * BAND_ROWS)
             bands = np.zeros((batch.num_rows, BANDS), "u8")
             for i in range(BAND_ROWS):
                 bands = _mix(bands + signed[:, i::BAND_ROWS] + np.uint64(i + 1))
@@ -202,8 +201,8 @@ def group_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     class_id is the least doc_id among documents linked by equal texts or by
     texts whose sets of five-word shingles have a Jaccard similarity of at least
     ``similarity``, directly or through others. ``is_first`` marks the documents
-    whose doc_id and text stand for their class. Repeated shingles weigh more in
-    the search for candidates and count once in the comparison. A text of fewer
+    whose doc_id and text stand for their class. Repeated shingles count once, in
+    the search for candidates as in the comparison. A text of fewer
     than five words is one shingle; texts without words equal only the same text,
     and null texts each other. Repeated rows each return a row.
     """

@@ -81,6 +81,16 @@ def test_near_copies_share_a_class(spark):
     assert {d for d, c, first in found if first} == {4, 2, 1, 20, 22, 23, 25, None}
 
 
+def test_near_copies_with_a_repeated_passage_share_a_class(spark):
+    rows = []
+    for i in range(30):
+        base = [f"{i}w{j}" for j in range(200)]
+        other = [w + "x" if j in (100, 130, 160) else w for j, w in enumerate(base)]
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(other[:60] * 300 + other[60:]))]
+    found = group_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_large_family_of_near_copies_matches_brute_force(spark):
     base = text(120, 5).split()
     rng = random.Random(2)
