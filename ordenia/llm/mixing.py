@@ -51,8 +51,8 @@ def mix_sources(
 
     Every document of a source gets the whole copies that its target affords.
     The rest of the target is a sample without replacement: documents are ranked
-    by random odds divided by inclusion odds (Pareto order sampling) and taken
-    while their words fit; one more, of the size that fits best, closes the gap.
+    by random odds divided by inclusion odds (Pareto order sampling) and each is
+    taken if its words still fit; one more, of the size that fits best, closes the gap.
     Inclusion odds follow length, from a quarter to four times those of a document of the source's mean
     length. The random odds depend on the row alone, so reruns agree.
 
@@ -75,9 +75,10 @@ def mix_sources(
         running_total(ranked, ["source_no"], "part", order, F.col("size"), "before")
         .withColumn("whole", whole).withColumn("rest", F.col("target") - whole * F.col("source_size"))
         .withColumn("drawn", F.col("before") + F.col("size") <= F.col("rest"))
-        .drop("rank", "part", "source_docs"),
+        .drop("rank", "source_docs"),
         "mix-ranks",
     )
+    placed = _draw_on(placed)
     return (
         placed.join(_last_drawn(placed), "source_no", "left")
         .withColumn("last", F.coalesce((F.col("before") == F.col("last_before")) & (F.col("size") > 0), F.lit(False)))
@@ -86,6 +87,32 @@ def mix_sources(
     )
 
 
+def _draw_on(placed: DataFrame) -> DataFrame:
+    """Draw in rank order from the documents that still fit, until none does.
+
+    A document that does not fit is set aside for good, since the gap only
+    shrinks. ``before`` tells documents with words of one source apart.
+    """
+    gap = (F.first("gap") - F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))).alias("gap")
+    now, more = placed.withColumnRenamed("rest", "gap"), []
+    while True:
+        gaps = stored(now.groupBy("source_no").agg(gap), "mix-gaps")
+        left = now.where("not drawn and size > 0").select("source_no", "part", "before", "size")
+        left = stored(left.join(gaps, "source_no").where("size <= gap"), "mix-left")
+        if left.isEmpty():
+            break
+        total = running_total(left, ["source_no"], "part", [F.col("before")], F.col("size"), "taken")
+        now = stored(total.withColumn("drawn", F.col("taken") + F.col("size") <= F.col("gap")), "mix-more")
+        more.append(now.where("drawn").select("source_no", "before", "size", F.lit(True).alias("_later")))
+    if not more:
+        return placed
+    later = more[0]
+    for each in more[1:]:
+        later = later.unionByName(each)
+    drawn = F.col("drawn") | F.coalesce("_later", F.lit(False))
+    return stored(placed.join(later, ["source_no", "before", "size"], "left").withColumn("drawn", drawn).drop("_later"), "mix-drawn")
+
+
 def _last_drawn(placed: DataFrame) -> DataFrame:
     """The document of each source that best fills what the drawn ones leave, if it brings the words nearer."""
     missing = placed.groupBy("source_no").agg(

@@ -69,6 +69,14 @@ def test_mix_meets_targets(spark):
     assert sorted(map(repr, mix[order].values.tolist())) == sorted(map(repr, again[order].values.tolist()))
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
+    # a part of 0.43 and 0.57 of each source is sampled, which its short documents can fill
+    rows = [(i, "w " * (5 + i % 80), s, None) for i in range(200) for s in "ab"] + [(1000, "w " * 6000, s, None) for s in "ab"]
+    for seed in range(2):
+        by = mix_sources(spark.createDataFrame(rows, DOCS), seed=seed).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+        assert len(by) == 2 and all(abs(r.taken - r.target) <= 85 for r in by)
+
+
 def test_near_copies_share_a_class(spark):
     base = text(200, 1).split()
     chain = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in (50, 100, 150)]
