@@ -68,3 +68,17 @@ def running_total(
     inside = Window.partitionBy(*by, part).orderBy(*order).rowsBetween(*earlier)
     own = F.coalesce(F.sum(amount).over(inside), F.lit(0))
     return df.join(before, [*by, part]).withColumn(name, F.col("_before") + own).drop("_before")
+
+
+def look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` to the values that ``found`` holds for their ``key``.
+
+    ``found`` has a row for each key, and in ``n`` how many rows have it. Keys of
+    over a thousandth of all rows are at most a thousand: they are broadcast, so
+    that the rows of a very common key stay spread over all tasks.
+    """
+    total = found.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = F.col("n") * 1000 > total
+    often = rows.join(F.broadcast(found.where(common).drop("n")), key)
+    rare = rows.join(F.broadcast(found.where(common).select(key)), key, "left_anti")
+    return often.unionByName(rare.join(found.where(~common).drop("n"), key))
