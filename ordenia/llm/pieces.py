@@ -8,12 +8,13 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordenia.llm.common import read_rows
 
@@ -21,10 +22,10 @@ SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 #: Rank of a pair that forms no piece.
 NONE = 1 << 30
-#: Characters encoded together; it bounds the memory of a task whatever the rows hold.
-CHUNK = 2_000_000
-#: Segments whose pieces a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Characters encoded together, whatever the rows hold; a longer text is split into segments in parts of this size.
+CHUNK = 1_000_000
+#: Bytes of segments, about, whose pieces a worker remembers before it starts afresh.
+REMEMBERED = 40_000_000
 #: Segments with more characters are merged one by one.
 LONG = 200
 
@@ -117,7 +118,8 @@ class PieceModel:
         # no piece holds a space after another character, nor a line feed beside one: merges stop there
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         lines = "" if any("\n" in p and len(p) > 1 for p in self.ids) else "\n"
-        self.segment = re.compile(f"{SPACE}+[^{SPACE}{lines}]*|[^{SPACE}{lines}]+|\n" if apart else r"(?s).+")
+        self._segment = re.compile(f"{SPACE}+[^{SPACE}{lines}]*|[^{SPACE}{lines}]+|\n" if apart else r"(?s).+")
+        self._cut = re.compile(f"(?<!{SPACE}){SPACE}" if apart else r"\Z")
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """Normal form of ``text``, and the source byte at which each of its characters starts (and the end)."""
@@ -148,6 +150,15 @@ class PieceModel:
             end = starts.pop()
         return "".join(out), np.array([*starts, end], "i4")
 
+    def segments(self, text: str) -> Iterator[list[str]]:
+        """Parts of a normal text that pieces never span, in lists that bound the memory of a long one."""
+        start = 0
+        while start < len(text):
+            cut = self._cut.search(text, start + CHUNK) if len(text) - start > CHUNK else None
+            end = cut.start() if cut else len(text)
+            yield self._segment.findall(text, start, end)
+            start = end
+
     def _rank_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of the piece that each pair of neighbours forms; the rank is ``NONE`` where it forms none."""
         key = np.where((left < 0) | (right < 0), -1, left * len(self.pieces) + right)
@@ -250,11 +261,12 @@ class _Known(dict):
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
-        self.model, self.offsets = model, np.zeros(1, "i8")
+        self.model, self.offsets, self.held = model, np.zeros(1, "i8"), 0
         self.ids = self.chars = np.zeros(0, "i4")
 
     def __missing__(self, segment: str) -> int:
         self[segment] = n = len(self)
+        self.held += len(segment) + 150  # its number, key and pieces
         return n
 
     def encode_new(self) -> None:
@@ -296,18 +308,18 @@ def _encoder(model: bytes):
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for first, end in _chunks(len(t or "") for t in texts):
-                if len(known) > REMEMBERED:
+                if known.held > REMEMBERED:
                     known.clear()
                     known.__init__(own)
                 rows, starts = [], []
                 for text in texts[first:end]:
                     normal, places = own.normalise(text or "")
-                    rows.append(list(map(known.__getitem__, own.segment.findall(normal))))
+                    rows.append([np.fromiter(map(known.__getitem__, part), "i4", len(part)) for part in own.segments(normal)])
                     starts.append(places)
                 known.encode_new()
-                at, begins = _gather(known.offsets, np.fromiter(chain.from_iterable(rows), "i8"))
+                at, begins = _gather(known.offsets, np.concatenate([np.zeros(0, "i4"), *chain.from_iterable(rows)]))
                 ids, chars = known.ids[at], known.chars[at].astype("i8")
-                edges = begins[np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype("i8")]
+                edges = begins[np.concatenate([[0], np.cumsum([sum(map(len, r)) for r in rows])]).astype("i8")]
                 # a text's characters follow those of the text before it, whose end place lies between
                 shift = np.concatenate([[0], np.cumsum([len(s) for s in starts])])[:-1]
                 done = np.cumsum(chars)
@@ -334,23 +346,33 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_encoder(model), f"doc_id {kind}, {spans}")
 
 
+class _Spelling:
+    """What each id is written as, to be joined for many lists of ids at once."""
+
+    def __init__(self, parts: list[bytes]) -> None:
+        self._flat = np.frombuffer(b"".join(parts), "u1")
+        self._offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+    def join(self, lists: pa.ListArray) -> list[bytes]:
+        at, begins = _gather(self._offsets, lists.flatten().to_numpy())
+        content = self._flat[at].tobytes()
+        edges = begins[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])]
+        return [content[a:b] for a, b in zip(edges, edges[1:])]
+
+
+def _texts(content: list[bytes], model: PieceModel) -> list[str]:
+    texts = [c.decode("utf-8", "replace") for c in content]
+    return [t.removeprefix(" ") for t in texts] if model.dummy_prefix else texts
+
+
 def _decoder(model: bytes, columns: list[str]):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _known(model).model
-        surfaces = own.surfaces()
-        flat = np.frombuffer(b"".join(surfaces), "u1")
-        offsets = np.concatenate([[0], np.cumsum([len(s) for s in surfaces])])
+        surfaces = _Spelling(own.surfaces())
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("ids"))
-            lengths = lists.value_lengths().fill_null(0).to_pylist()
-            for first, end in _chunks(lengths):
-                part = lists.slice(first, end - first)
-                at, begins = _gather(offsets, part.flatten().to_numpy())
-                content = flat[at].tobytes()
-                edges = begins[np.concatenate([[0], np.cumsum(lengths[first:end])])]
-                texts = [content[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
-                if own.dummy_prefix:
-                    texts = [t.removeprefix(" ") for t in texts]
+            for first, end in _chunks(lists.value_lengths().fill_null(0).to_pylist()):
+                texts = _texts(surfaces.join(lists.slice(first, end - first)), own)
                 kept = [batch.column(c).slice(first, end - first) for c in range(batch.num_columns) if batch.schema.names[c] != "ids"]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], [*columns, "text"])
 
@@ -373,15 +395,32 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
         return file.read()
 
 
+def _digester(model: bytes):
+    encode = _encoder(model)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _known(model).model
+        surfaces, numbers = _Spelling(own.surfaces()), _Spelling([b"%d " % i for i in range(len(own.pieces))])
+        for batch in encode(batches):
+            doc_id, ids, _, ends = batch.columns
+            columns = [
+                pc.add(ids.value_lengths().cast("int64"), 1),
+                [sha256(i + b"%d" % own.end).hexdigest() for i in numbers.join(ids)],
+                [sha256(t.encode()).hexdigest() for t in _texts(surfaces.join(ids), own)],
+                [e[-1].as_py() if len(e) else 0 for e in ends],
+            ]
+            yield pa.RecordBatch.from_arrays([doc_id, *(pa.array(c) for c in columns)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_bytes"])
+
+    return digest
+
+
 def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Number and digest of each text's ids with an end id, the bytes they cover, and the digest of the decoded text."""
-    ids = F.concat("ids", F.array(F.lit(PieceModel(model).end)))
-    encoded = encode_texts(docs, model).select(
-        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_bytes"), "ids",
-    )
-    return decode_ids(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "n_bytes")
+    """Number and digest of each text's ids with an end id, the digest of what they decode to, and the bytes they cover.
+
+    A task encodes and decodes in one step, so that only digests leave it.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(_digester(model), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, n_bytes int")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

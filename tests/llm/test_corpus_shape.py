@@ -1,6 +1,7 @@
 """Sharding, mixing, near copies, neighbours, pieces and the language model on small rows built here."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -12,7 +13,8 @@ from ordenia.llm.mixing import mix_sources
 from ordenia.llm.neardup import group_copies
 from ordenia.llm.neighbours import nearest_vectors
 from ordenia.llm.packing import best_fit, pack_documents
-from ordenia.llm.pieces import LONG, PieceModel, decode_ids, encode_texts, read_model
+from ordenia.llm import pieces
+from ordenia.llm.pieces import LONG, PieceModel, decode_ids, encode_texts, piece_digests, read_model
 
 DOCS = "doc_id long, text string, source string, slot string"
 
@@ -166,6 +168,23 @@ def test_pieces_equal_the_library(spark):
     assert all(r.text == library.decode(library.encode(PIECES[r.doc_id] or "")) for r in decoded)
 
 
+def test_piece_digests_equal_the_library(spark, monkeypatch):
+    model = read_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [*PIECES, text(3000, 1)]
+    for row in piece_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect():
+        ids = library.encode(texts[row.doc_id] or "", add_eos=True)
+        assert row.n_tokens == len(ids) and row.n_bytes == len((texts[row.doc_id] or "").encode())
+        assert row.ids_sha256 == sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == sha256(library.decode(ids).encode()).hexdigest()
+    own = PieceModel(model)
+    normal = own.normalise("  a b\n\nc   d e" * 20)[0]
+    whole = sum(own.segments(normal), [])
+    monkeypatch.setattr(pieces, "CHUNK", 5)
+    parts = list(own.segments(normal))
+    assert len(parts) > 20 and sum(parts, []) == whole
+
+
 def test_character_map_keeps_source_places():
     nfkc = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     model = PieceModel(nfkc.serialized_model_proto() + b"\x0a\x09\x0a\x05<unk>\x18\x02")
