@@ -407,9 +407,9 @@ def _digester(model: bytes):
                 pc.add(ids.value_lengths().cast("int64"), 1),
                 [sha256(i + b"%d" % own.end).hexdigest() for i in numbers.join(ids)],
                 [sha256(t.encode()).hexdigest() for t in _texts(surfaces.join(ids), own)],
-                [e[-1].as_py() if len(e) else 0 for e in ends],
+                pa.array([e[-1].as_py() if len(e) else 0 for e in ends], pa.int32()),
             ]
-            yield pa.RecordBatch.from_arrays([doc_id, *(pa.array(c) for c in columns)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_bytes"])
+            yield pa.RecordBatch.from_arrays([doc_id, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_bytes"])
 
     return digest
 

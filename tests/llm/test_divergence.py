@@ -60,7 +60,8 @@ def test_memory_bounds_change_nothing(spark, monkeypatch):
         n = Counter()
         for batch in divergence._count_terms(iter(batches)):
             for r in batch.to_pylist():
-                n[r["lang"], r["source"], r["term"]] += r["n"] + 1000 * r["docs"]
+                n[r["lang"], r["term"]] += r["docs"]
+                n.update({(r["lang"], r["term"], s): c for s, c in zip(r["sources"], r["counts"])})
         return n
 
     whole = counted()
