@@ -78,6 +78,22 @@ def asof(
     return found.select("_probe.*", F.coalesce(F.col("_local"), F.col("_carry")).alias(out))
 
 
+def total_until(probes: DataFrame, events: DataFrame, keys: Sequence[str], pos: str, amount: str, bucket: Column, out: str) -> DataFrame:
+    """``probes`` with ``out``: the sum of ``amount`` over events of the same key at or before the probe's ``pos``.
+
+    Events at one position are summed before the shuffle. As in ``asof``, each
+    bucket is summed by itself and the sums of earlier buckets are added.
+    """
+    at = events.groupBy(*keys, F.col(pos).alias("_p")).agg(F.sum(amount).alias("_v"))
+    asked = probes.select(*keys, F.col(pos).alias("_p"), F.struct(*probes.columns).alias("_probe"))
+    rows = asked.unionByName(at, allowMissingColumns=True).withColumn("_b", bucket)
+    inside = Window.partitionBy(*keys, "_b").orderBy("_p").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, "_b").agg(F.sum("_v").alias("_sum")).select(*keys, "_b", F.sum("_sum").over(earlier).alias("_before"))
+    found = rows.withColumn("_inside", F.sum("_v").over(inside)).where("_probe is not null").join(sums, [*keys, "_b"])
+    return found.select("_probe.*", (F.coalesce("_inside", F.lit(0)) + F.coalesce("_before", F.lit(0))).alias(out))
+
+
 def hour_of(pos_field: str = "recibido") -> Column:
     """Bucket of a batch-order position: the hour of its arrival time."""
     return F.date_trunc("hour", F.col(f"_p.{pos_field}"))

@@ -78,6 +78,8 @@ def parse_batches(payloads: DataFrame, fields: tuple[StagedField, ...] = STAGED_
     schema = T.StructType([T.StructField("d", _OBJECTS), T.StructField("_bad", T.StringType())])
     read = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"})
     whole = F.col("data").rlike(r"^\s*\[") & read["_bad"].isNull() & (F.size(F.json_object_keys(wrapped)) == 1)
+    # inside an array, a brace that would close the object above is an error, and so is text after it
+    whole = whole & (F.json_array_length(F.concat(F.lit("["), F.col("data"), F.lit("]"))) == 1)
     objs = F.when(whole, read["d"])
 
     def record_ok(o: Column) -> Column:

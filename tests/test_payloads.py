@@ -14,6 +14,13 @@ def batches(spark, items):
     return spark.createDataFrame([(i, T0 + dt.timedelta(minutes=i), "test", d) for i, d in items], SCHEMAS["sync_payloads"])
 
 
+def test_text_around_the_array_is_malformed(spark):
+    row = '{"cardcode": "C1"}'
+    data = [f"[{row}]}}", f"[{row}]}} junk", f'[{row}]}},{{"d":[]', f"[{row}]]", f"[{row}] []", f"[{row}],[{row}]", f'[{row}], "e": 1', f" [{row}] \n"]
+    parsed = pl.parse_batches(batches(spark, list(enumerate(data))))
+    assert {r["id_lote"] for r in parsed.where("valido").collect()} == {len(data) - 1}
+
+
 def test_shred_types_widths_and_validity(spark):
     long_zip = "1" * 20
     data = [
