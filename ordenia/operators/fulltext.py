@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordenia.functions.expressions import query_tokens, tokens
@@ -168,12 +168,23 @@ def top_terms_approx(df: DataFrame, column: str, k: int = 100, tracked: int = 10
 
 
 def write_index(index: DataFrame, path: str, key: str) -> DataFrame:
-    """Write postings clustered by term (range-partitioned, sorted in each file).
+    """Write postings in order of term and key, with a catalogue of the terms in each file.
 
-    Parquet min/max statistics on ``termino`` then let a word lookup skip
-    every row group that cannot hold the term.
+    Files hold ranges of (term, key), so the postings of a very common term are
+    spread over several tasks and files.
     """
     spark = index.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    index.repartitionByRange(n, "termino").sortWithinPartitions("termino", key).write.parquet(path)
-    return spark.read.schema(index.schema).parquet(path)
+    index.repartitionByRange(n, "termino", key).sortWithinPartitions("termino", key).write.parquet(f"{path}/postings")
+    written = spark.read.schema(index.schema).parquet(f"{path}/postings")
+    files = written.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min("termino").alias("first"), F.max("termino").alias("last"))
+    files.coalesce(1).write.parquet(f"{path}/files")
+    return written
+
+
+def open_index(spark: SparkSession, path: str, terms: Sequence[str]) -> DataFrame:
+    """Postings of a stored index from only the files that can hold one of ``terms``."""
+    schema = spark.read.parquet(f"{path}/postings").schema
+    holds = F.exists(F.array(*(F.lit(t) for t in terms)), lambda t: t.between(F.col("first"), F.col("last"))) if terms else F.lit(False)
+    files = [r["file"] for r in spark.read.parquet(f"{path}/files").where(holds).collect()]
+    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)

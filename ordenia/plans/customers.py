@@ -106,7 +106,7 @@ def look_up_new(clientes: DataFrame, latest: DataFrame, out_dir: str) -> DataFra
 
     Names are searched in an index that is stored first. Equal names are searched once.
     """
-    index = fulltext.write_index(fulltext.single_column_index(clientes, "id_cliente", "cardname"), f"{out_dir}/postings", "id_cliente")
+    index = fulltext.write_index(fulltext.single_column_index(clientes, "id_cliente", "cardname"), f"{out_dir}/index", "id_cliente")
     known = clientes.select(norm_key("cardcode").alias("_c"), F.col("id_empresa").alias("_e"))
     fresh = latest.join(known, (norm_key(latest["cardcode"]) == known["_c"]) & (latest["id_empresa"] == known["_e"]), "left_anti")
     fresh = cut_lineage(fresh.select("cardcode", "id_empresa", "cardname", tokens("cardname").alias("frase")))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordenia.functions.expressions import query_tokens
 from ordenia.operators import fulltext
 from ordenia.sources.tables import read_table
-from ordenia.storage import new_run_dir
+from ordenia.storage import files_digest, new_run_dir, once, shared_root
 
 KEY = "id_cliente"
 SEARCH_COLUMN = "indice_busqueda"
@@ -44,7 +45,7 @@ def current_customers(clientes: DataFrame, changes: DataFrame) -> DataFrame:
 def search_index_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings of the customers' search column, written clustered by term."""
     index = fulltext.build_index(_clientes(spark, sf_dir), KEY, [SEARCH_COLUMN])
-    return fulltext.write_index(index, f"{new_run_dir(spark, 'search_index_build')}/postings", KEY)
+    return fulltext.write_index(index, new_run_dir(spark, "search_index_build"), KEY)
 
 
 def search_index_multi_column(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,25 +53,35 @@ def search_index_multi_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fulltext.build_index(_clientes(spark, sf_dir), KEY, INDEXED_COLUMNS)
 
 
+def find_customers(spark: SparkSession, sf_dir: str, text: str, columns: list[str]) -> DataFrame:
+    """Customers with a word or phrase in one of ``columns``, found in the stored index of those columns.
+
+    The index is written once for each state of the customer table and lasts
+    until its files change. A search opens only the index files whose range of
+    terms holds one of its own.
+    """
+    clientes = _clientes(spark, sf_dir)
+    ref = f"{shared_root(spark)}/ordenia/search-index/{files_digest(spark, clientes)}-{'-'.join(columns)}.ref"
+    path = once(
+        spark, ref, new_run_dir(spark, "search-index"),
+        lambda folder: fulltext.write_index(fulltext.build_index(clientes, KEY, columns), folder, KEY),
+    )
+    return fulltext.contains(clientes, fulltext.open_index(spark, path, query_tokens(text)), KEY, text)
+
+
 def search_word(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers whose search column holds the word, as a whole token."""
-    clientes = _clientes(spark, sf_dir)
-    index = fulltext.build_index(clientes, KEY, [SEARCH_COLUMN])
-    return fulltext.contains(clientes, index, KEY, WORD)
+    return find_customers(spark, sf_dir, WORD, [SEARCH_COLUMN])
 
 
 def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers whose search column holds the phrase, words adjacent and in order."""
-    clientes = _clientes(spark, sf_dir)
-    index = fulltext.build_index(clientes, KEY, [SEARCH_COLUMN])
-    return fulltext.contains(clientes, index, KEY, PHRASE)
+    return find_customers(spark, sf_dir, PHRASE, [SEARCH_COLUMN])
 
 
 def search_word_any_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers with the word in cardname, alias or the search column (once each)."""
-    clientes = _clientes(spark, sf_dir)
-    index = fulltext.build_index(clientes, KEY, INDEXED_COLUMNS)
-    return fulltext.contains(clientes, index, KEY, WORD)
+    return find_customers(spark, sf_dir, WORD, INDEXED_COLUMNS)
 
 
 def search_index_add_column(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,14 +107,14 @@ def _applied_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_index_apply_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The multi-column index brought up to date with the tracked changes; written."""
     updated = _applied_index(spark, sf_dir)
-    return fulltext.write_index(updated, f"{new_run_dir(spark, 'search_index_apply_changes')}/postings", KEY)
+    return fulltext.write_index(updated, new_run_dir(spark, "search_index_apply_changes"), KEY)
 
 
 def search_index_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Full repopulation from the current customer rows, to a new location."""
     rows = current_customers(_clientes(spark, sf_dir), read_table(spark, sf_dir, "indice_cambios"))
     index = fulltext.build_index(rows, KEY, INDEXED_COLUMNS)
-    return fulltext.write_index(index, f"{new_run_dir(spark, 'search_index_rebuild')}/postings", KEY)
+    return fulltext.write_index(index, new_run_dir(spark, "search_index_rebuild"), KEY)
 
 
 def search_word_current(spark: SparkSession, sf_dir: str) -> DataFrame:

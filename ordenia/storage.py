@@ -9,7 +9,9 @@ is ever removed.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,3 +117,27 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def once(spark: SparkSession, ref: str, fresh: str, write: Callable[[str], object]) -> str:
+    """Folder of an output that is written a single time: the file ``ref`` commits it.
+
+    A crashed attempt leaves an unreferenced folder behind; the next attempt
+    writes to its own ``fresh`` folder instead of touching it.
+    """
+    existing = read_marker(spark, ref)
+    if existing:
+        return existing.strip()
+    write(fresh)
+    write_marker(spark, ref, fresh)
+    return fresh
+
+
+def files_digest(spark: SparkSession, df: DataFrame) -> str:
+    """A digest that changes when a file behind ``df`` is added, removed or written again."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()[:32]

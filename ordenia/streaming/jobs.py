@@ -39,10 +39,10 @@ def track_index_changes(
     packed = F.struct(F.col("seq"), *[F.col(c) for c in CHANGE_COLUMNS])
     latest = changes.groupBy(KEY).agg(F.max_by(packed, F.col("seq")).alias("_c")).select(KEY, "_c.*")
 
-    def apply(current: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
-        return fulltext.apply_changes(current, batch, KEY, INDEXED_COLUMNS)
+    def postings(batch: DataFrame) -> DataFrame:
+        return fulltext.build_index(batch.where("accion != 'DELETE'"), KEY, INDEXED_COLUMNS)
 
-    run_upkeep(latest, table, apply, f"{out_dir}/checkpoint", once=once)
+    run_upkeep(latest.where(F.col(KEY).isNotNull()), table, postings, f"{out_dir}/checkpoint", once=once)
     return table.current()
 
 
@@ -69,11 +69,7 @@ def track_order_extract(spark: SparkSession, extract: DataFrame, pedidos: DataFr
         .select("id_pedido", "_r.*")
     )
 
-    def apply(current: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
-        rows = batch.select(*cols)
-        return current.join(rows.select("id_pedido"), "id_pedido", "left_anti").unionByName(rows)
-
-    run_upkeep(latest, table, apply, f"{out_dir}/checkpoint", once=once)
+    run_upkeep(latest, table, lambda batch: batch.select(*cols), f"{out_dir}/checkpoint", once=once)
     return table.current()
 
 
@@ -96,11 +92,7 @@ def track_delivery_counts(spark: SparkSession, deliveries: DataFrame, out_dir: s
     visible = deliveries.where(F.col("id_estado").isNotNull() & (F.col("id_estado") != F.lit(order_jobs.CANCELLED)))
     counts = visible.groupBy("id_pedido").agg(F.count("id_plan_entrega").cast("bigint").alias("n_entregas"))
 
-    def apply(current: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
-        counted = batch.select(F.col("id_pedido").alias("_id"))
-        return current.join(counted, F.col("id_pedido").eqNullSafe(F.col("_id")), "left_anti").unionByName(batch)
-
-    run_upkeep(counts, table, apply, f"{out_dir}/checkpoint", once=once)
+    run_upkeep(counts, table, lambda batch: batch, f"{out_dir}/checkpoint", once=once)
     return table.current()
 
 

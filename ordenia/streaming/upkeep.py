@@ -1,10 +1,9 @@
 """Structured Streaming upkeep of a table: one committed version per micro-batch.
 
 A streaming query (usually a stateful aggregate whose state store keeps the
-latest value per key) feeds ``foreachBatch``. Each micro-batch turns the
-current version of the output table into a new one, rewriting only the parts
-that hold changed keys, and then writes a commit record named by the batch
-id. A micro-batch replayed after a restart finds its commit record and is
+latest value per key) feeds ``foreachBatch``. Each micro-batch adds the new
+rows of its keys to the output table, in proportion to their number, and then
+writes a commit record named by the batch id. A micro-batch replayed after a restart finds its commit record and is
 skipped, so nothing is lost and nothing is applied twice; Spark's own checkpoint holds source offsets
 and aggregation state.
 """
@@ -14,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,6 @@ from pyspark.sql import types as T
 from ordenia.sources.tables import SCHEMAS
 from ordenia.storage import is_folder, names_in, path_exists, read_marker, write_marker, write_version
 
-Apply = Callable[[DataFrame, DataFrame, int], DataFrame]
-
-#: Column that tells a row's part; it names the folders and isn't stored in the rows.
-PART = "_parte"
-
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` that land in folder ``base``.
@@ -46,70 +41,94 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
 
 
 class VersionedTable:
-    """A table kept in parts by a hash of its key, with a commit record for each version.
+    """A table kept as layers: a base, and small changes on top of it that are merged when it is read.
 
-    A record names the folder of every part. A new version writes only the parts
-    whose keys changed and takes the others over from the version before. More
-    ``parts`` suit larger tables; the number is fixed when a table is begun.
+    Each change holds the keys that it touches and all rows that they have from
+    then on, so writing it takes no look at the table. A commit record for each
+    version names the layers. When ``most`` changes have gathered, they are
+    folded into one, and into the base once they have half as many rows: a row is
+    written again only a few times, however many changes follow.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, parts: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.part = F.pmod(F.xxhash64(key), F.lit(parts)).alias(PART)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, most: int = 8):
+        self.spark, self.root, self.schema, self.key, self.most = spark, root.rstrip("/"), schema, key, most
 
     def _commit_path(self, batch_id: int) -> str:
         return f"{self.root}/commits/{batch_id + 1:012d}.json"
 
-    def folders(self) -> dict[str, str]:
-        """Folder of each part that has rows, in the latest committed version."""
+    def layers(self) -> list[dict]:
+        """Folder and number of rows of each layer in the latest version, the base first."""
         names = [n for n in names_in(self.spark, f"{self.root}/commits") if n.endswith(".json")]
         if not names:
             raise RuntimeError(f"{self.root} has no committed version")
-        return json.loads(read_marker(self.spark, f"{self.root}/commits/{names[-1]}"))["parts"]
+        return json.loads(read_marker(self.spark, f"{self.root}/commits/{names[-1]}"))["layers"]
 
     def initialise(self, initial: DataFrame) -> None:
         """Write version zero once (commit record 0); later calls do nothing."""
         if not self.committed(-1):
-            self._write(initial, -1, {})
+            self._commit([self._write(initial, None)], -1)
 
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._commit_path(batch_id))
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that hold the keys of ``rows``."""
-        return {str(r[0]) for r in rows.select(self.part).distinct().collect()}
-
-    def current(self, parts: set[str] | None = None) -> DataFrame:
-        """The latest committed version, or only some parts of it."""
-        paths = [path for part, path in self.folders().items() if parts is None or part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
-
-    def commit(self, df: DataFrame, batch_id: int, parts: set[str]) -> None:
-        """Replace ``parts`` by the rows of ``df`` as the version of ``batch_id``."""
-        self._write(df, batch_id, {part: path for part, path in self.folders().items() if part not in parts})
-
-    def _write(self, df: DataFrame, batch_id: int, kept: dict[str, str]) -> None:
-        folder = f"{self.root}/versions/{batch_id + 1}-{uuid.uuid4().hex[:12]}"
-        rows = df.select(*self.schema.names, self.part).hint("rebalance", PART)
-        rows.write.partitionBy(PART).parquet(folder)
-        written = {n.split("=")[1]: f"{folder}/{n}" for n in names_in(self.spark, folder) if n.startswith(f"{PART}=")}
-        write_marker(self.spark, self._commit_path(batch_id), json.dumps({"batch": batch_id, "parts": kept | written}))
+    def current(self) -> DataFrame:
+        """The latest committed version."""
+        base, *changes = self.layers()
+        rows = self._rows(base)
+        if not changes:
+            return rows
+        keys, changed = self._merged(changes)
+        return self._without(rows, keys).unionByName(changed)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Give ``keys`` (one column) exactly ``rows``, as the version of ``batch_id``."""
+        base, *changes = [*self.layers(), self._write(rows, keys.distinct())]
+        if len(changes) > self.most:
+            keys, changed = self._merged(changes)
+            if sum(c["rows"] for c in changes) * 2 >= base["rows"]:
+                base, changes = self._write(self._without(self._rows(base), keys).unionByName(changed), None), []
+            else:
+                changes = [self._write(changed, keys)]
+        self._commit([base, *changes], batch_id)
+
+    def _rows(self, layer: dict) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{layer['folder']}/rows")
+
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        keys = keys.select(F.col(self.key).alias("_changed"))
+        return rows.join(keys, F.col(self.key).eqNullSafe(F.col("_changed")), "left_anti")
+
+    def _merged(self, changes: list[dict]) -> tuple[DataFrame, DataFrame]:
+        """Keys that any of the changes touch, and their rows in the last one that does."""
+        touched = [self.spark.read.parquet(f"{c['folder']}/keys").withColumn("_layer", F.lit(i)) for i, c in enumerate(changes)]
+        last = reduce(DataFrame.unionByName, touched).groupBy(self.key).agg(F.max("_layer").alias("_last")).withColumnRenamed(self.key, "_changed")
+        rows = reduce(DataFrame.unionByName, [self._rows(c).withColumn("_layer", F.lit(i)) for i, c in enumerate(changes)])
+        kept = rows.join(last, F.col(self.key).eqNullSafe(F.col("_changed")) & (F.col("_layer") == F.col("_last")), "left_semi")
+        return last.select(F.col("_changed").alias(self.key)), kept.drop("_layer")
+
+    def _write(self, rows: DataFrame, keys: DataFrame | None) -> dict:
+        folder = f"{self.root}/layers/{uuid.uuid4().hex}"
+        if keys is not None:
+            keys.write.parquet(f"{folder}/keys")
+        rows.select(*self.schema.names).write.parquet(f"{folder}/rows")
+        return {"folder": folder, "rows": self.spark.read.parquet(f"{folder}/rows").count()}
+
+    def _commit(self, layers: list[dict], batch_id: int) -> None:
+        write_marker(self.spark, self._commit_path(batch_id), json.dumps({"batch": batch_id, "layers": layers}))
 
 
 def run_upkeep(
     updates: DataFrame,
     table: VersionedTable,
-    apply: Apply,
+    rows_of: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     output_mode: str = "update",
     once: bool = True,
 ):
     """Start the streaming query that keeps ``table`` current.
 
-    ``apply(current, batch, batch_id)`` gets the parts of the table that hold
-    keys of the batch and returns their next version, each key by itself. With
+    ``rows_of(batch)`` gives all rows that the keys of a batch have from then on;
+    a key without any is deleted. With
     ``once`` the query processes what is available and stops (use it for
     scheduled runs and tests); otherwise it keeps running.
     """
@@ -118,8 +137,7 @@ def run_upkeep(
         if table.committed(batch_id):
             return
         rows = write_version(batch, f"{table.root}/batches/{batch_id}-{uuid.uuid4().hex[:12]}")
-        parts = table.parts_of(rows)
-        table.commit(apply(table.current(parts), rows, batch_id), batch_id, parts)
+        table.replace(rows.select(table.key), rows_of(rows), batch_id)
 
     writer = updates.writeStream.outputMode(output_mode).foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")

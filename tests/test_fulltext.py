@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from ordenia.functions.expressions import query_tokens
 from ordenia.operators import fulltext
+from ordenia.plans import search
 
 
 def keys(df, key="k"):
@@ -56,3 +58,21 @@ def test_term_frequencies(spark):
     df = spark.createDataFrame([(1, "a a b"), (2, "a")], "k int, t string")
     freq = {r["termino"]: (r["documentos"], r["apariciones"]) for r in fulltext.term_frequencies(fulltext.build_index(df, "k", ["t"]), "k").collect()}
     assert freq == {"a": (2, 3), "b": (1, 1)}
+
+
+def test_search_opens_only_files_with_its_terms(spark, scratch):
+    data = [(i, f"comun w{i:03d} fin") for i in range(400)]
+    df = spark.createDataFrame(data, "k int, t string")
+    written = fulltext.write_index(fulltext.build_index(df, "k", ["t"]), f"{scratch}/index", "k")
+    assert written.count() == 1200
+    for text, found in (("w123", [123]), ("comun w007", [7]), ("w007 comun", []), ("comun", list(range(400))), ("nada", []), ("zz", []), ("", [])):
+        index = fulltext.open_index(spark, f"{scratch}/index", query_tokens(text))
+        assert keys(fulltext.contains(df, index, "k", text)) == found
+    files = lambda text: len(fulltext.open_index(spark, f"{scratch}/index", query_tokens(text)).inputFiles())
+    assert files("w123") == 1 and 1 < files("comun") < len(written.inputFiles())  # a common term is spread
+
+
+def test_lasting_customer_index(spark, sf0001, monkeypatch):
+    first = {r["id_cliente"] for r in search.search_word(spark, sf0001).collect()}
+    monkeypatch.setattr(fulltext, "build_index", None)  # the second search builds nothing
+    assert {r["id_cliente"] for r in search.search_word(spark, sf0001).collect()} == first

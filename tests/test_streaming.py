@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
@@ -79,21 +78,25 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
     assert set(counts.values()) == {table.count()}
 
 
-def test_a_small_batch_rewrites_only_the_parts_of_its_keys(spark, scratch):
-    d = dt.datetime(2025, 1, 1)
-    df = spark.createDataFrame([(i, i, 1, d) for i in range(300)] + [(999, 7, 1, d), (1000, None, 1, d), (1001, None, 1, d)], SCHEMAS["plan_entregas"])
-    src, out = f"{scratch}/in", f"{scratch}/out"
-    write_files(df, src, "plan_entregas", [F.col("id_plan_entrega") < 300])
-    jobs.track_delivery_counts(spark, table_stream(spark, src, "plan_entregas"), out)
-    table = VersionedTable(spark, f"{out}/conteos", spark.createDataFrame([], "id_pedido bigint, n_entregas bigint").schema, "id_pedido")
-    before = table.folders()
-    for later, keys in ((999, [(7,)]), (1000, [(None,)]), (1001, [(None,)])):
-        write_files(df, f"{scratch}/{later}", "plan_entregas", [F.col("id_plan_entrega") == later])
-        os.rename(f"{scratch}/{later}/plan_entregas-000.parquet", f"{src}/plan_entregas-{later}.parquet")
-        counts = jobs.track_delivery_counts(spark, table_stream(spark, src, "plan_entregas"), out)
-        after = table.folders()
-        changed = {part for part in after if after[part] != before.get(part)}
-        assert changed == table.parts_of(spark.createDataFrame(keys, "id_pedido bigint"))
-        before = after
-    got = {r["id_pedido"]: r["n_entregas"] for r in counts.collect()}
-    assert counts.count() == 301 and got[7] == 2 and got[None] == 2 and got[8] == 1
+def test_a_batch_writes_only_its_own_rows(spark, scratch):
+    """Changes of scattered keys are small layers, folded now and then; replays and restarts change nothing."""
+    schema = "k long, v string"
+    want = {k: [f"first {k}"] for k in [None, *range(100)]}
+    open_table = lambda: VersionedTable(spark, f"{scratch}/table", spark.createDataFrame([], schema).schema, "k", most=3)
+    open_table().initialise(spark.createDataFrame([(k, v) for k, vs in want.items() for v in vs], schema))
+    written = []
+    for batch in range(9):
+        keys = [None, batch, 50 + batch, 1000 + batch] if batch % 2 else [batch, 7]
+        rows = {k: [f"{batch}: {k}"] * (0 if k == 7 else 2) for k in keys}
+        table = open_table()
+        before = {layer["folder"] for layer in table.layers()}
+        table.replace(spark.createDataFrame([(k,) for k in keys], "k long"), spark.createDataFrame([(k, v) for k, vs in rows.items() for v in vs], schema), batch)
+        written.append(sum(layer["rows"] for layer in table.layers() if layer["folder"] not in before))
+        want |= rows
+        got = collections.Counter(map(tuple, open_table().current().collect()))
+        assert got == collections.Counter((k, v) for k, vs in want.items() for v in vs)
+    assert max(written) < 40 and table.committed(8) and len(table.layers()) <= 4
+    table.replace(spark.createDataFrame([(k,) for k in range(80)], "k long"), spark.createDataFrame([], schema), 9)
+    for batch in (10, 11, 12):
+        table.replace(spark.createDataFrame([(5,)], "k long"), spark.createDataFrame([(5, "x")] * 30, schema), batch)
+    assert collections.Counter(r["v"] for r in table.current().where("k < 80").collect()) == {"x": 30}
