@@ -54,11 +54,10 @@ def local_now(now_utc: _dt.datetime | None = None, offset_hours: int = LOCAL_OFF
     ``now_utc`` pins the clock (tests, replays); otherwise the session clock
     is used. The result is the UTC time shifted by ``offset_hours``.
     """
-    if now_utc is not None:
-        if now_utc.tzinfo is not None:
-            now_utc = now_utc.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return wall_clock(now_utc + _dt.timedelta(hours=offset_hours))
-    utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
+    if now_utc is None:
+        utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
+    else:
+        utc = wall_clock(local_datetime(now_utc, 0))
     return shift_hours(utc, offset_hours)
 
 
@@ -201,6 +200,19 @@ def like_contains(col: Column | str, term: str) -> Column:
     return F.lower(_col(col)).rlike(like_to_regex(term.lower()))
 
 
+def trigrams(col: Column | str) -> Column:
+    """Distinct runs of three characters of a text in lower case; none for a shorter or null text."""
+    text = F.lower(_col(col))
+    places = F.sequence(F.lit(1), F.length(text) - 2)
+    return F.when(F.length(text) >= 3, F.array_distinct(F.transform(places, lambda i: F.substring(text, i, F.lit(3)))))
+
+
+def like_trigrams(term: str) -> list[str]:
+    """Runs of three characters that every text with the LIKE search term holds; wildcards break a run."""
+    runs = re.split(r"%|_|\[[^\]]*\]", term.lower())
+    return sorted({run[i : i + 3] for run in runs for i in range(len(run) - 2)})
+
+
 def tokens(col: Column | str) -> Column:
     """Lower-cased tokens (maximal runs of letters and digits), accents kept."""
     raw = F.regexp_extract_all(_col(col), F.lit(TOKEN_PATTERN), 0)

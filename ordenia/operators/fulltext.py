@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordenia.functions.expressions import query_tokens, tokens
+from ordenia.functions.expressions import query_tokens, tokens, trigrams
 
 
 def build_index(df: DataFrame, key: str, columns: Sequence[str], column_name: str = "columna") -> DataFrame:
@@ -167,6 +167,17 @@ def top_terms_approx(df: DataFrame, column: str, k: int = 100, tracked: int = 10
     )
 
 
+def trigram_index(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Runs of three characters in ``column`` as terms: key, termino."""
+    return df.select(key, F.explode(trigrams(column)).alias("termino")).distinct()
+
+
+def holding_all(index: DataFrame, key: str, terms: Sequence[str]) -> DataFrame:
+    """Keys that have every one of ``terms``."""
+    found = index.where(F.col("termino").isin(list(terms))).groupBy(key).agg(F.count_distinct("termino").alias("n"))
+    return found.where(F.col("n") == len(set(terms))).select(key)
+
+
 def write_index(index: DataFrame, path: str, key: str) -> DataFrame:
     """Write postings in order of term and key, with a catalogue of the terms in each file.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordenia.functions.expressions import like_contains, natural_key, page_count, parse_dmy
+from ordenia.storage import cut_lineage
 
 
 class ListingError(ValueError):
@@ -78,6 +79,54 @@ def sort_keys(
     return [key.desc() if descending else key.asc(), *tie_break]
 
 
+def _check_page(page: int, per_page: int) -> None:
+    if not isinstance(page, int) or page < 1:
+        raise ListingError(f"page must be a positive integer, got {page!r}")
+    if not isinstance(per_page, int) or per_page < 1:
+        raise ListingError(f"itemsPerPage must be a positive integer, got {per_page!r}")
+
+
+def page_metadata(total: Column, page: int, per_page: int) -> list[Column]:
+    """totalPages, page, itemsPerPage and totalItems."""
+    return [
+        page_count(total, per_page).alias("totalPages"),
+        F.lit(page).cast("int").alias("page"),
+        F.lit(per_page).cast("int").alias("itemsPerPage"),
+        total.cast("bigint").alias("totalItems"),
+    ]
+
+
+def page_keys(df: DataFrame, key: str, order: Sequence[Column], page: int, per_page: int, gathered: int = 10_000) -> tuple[list, int]:
+    """``key`` of each row on one sorted page of ``df``, and the number of all rows.
+
+    ``df`` is evaluated once, so it should hold no more than ``key`` and what
+    ``order`` needs. Up to ``gathered`` rows
+    from the top are found by each task's best. For a page further down, the keys
+    are dealt into sort ranges, whose row counts tell which range holds the page:
+    only that one is sorted.
+    """
+    _check_page(page, per_page)
+    start = (page - 1) * per_page
+    if start + per_page <= gathered:
+        kept = df.persist()
+        try:
+            total = kept.count()
+            return [r[0] for r in kept.orderBy(*order).offset(start).limit(per_page).select(key).collect()], total
+        finally:
+            kept.unpersist()
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = cut_lineage(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+    before, holding = 0, []
+    for number, n in sorted(map(tuple, dealt.groupBy("_range").count().collect())):
+        if before < start + per_page and before + n > start:
+            holding.append((number, before))
+        before += n
+    if not holding:
+        return [], before
+    rows = dealt.where(F.col("_range").isin([number for number, _ in holding])).orderBy(*order)
+    return [r[0] for r in rows.offset(start - holding[0][1]).limit(per_page).select(key).collect()], before
+
+
 def paginate(
     df: DataFrame,
     order: Sequence[Column],
@@ -91,19 +140,10 @@ def paginate(
     Pages are 1-based. With ``skip`` every row is returned, still sorted and
     still carrying the metadata. A page past the end is empty.
     """
-    if not isinstance(page, int) or page < 1:
-        raise ListingError(f"page must be a positive integer, got {page!r}")
-    if not isinstance(per_page, int) or per_page < 1:
-        raise ListingError(f"itemsPerPage must be a positive integer, got {per_page!r}")
+    _check_page(page, per_page)
     cols = list(output or df.columns)
     total = df.select(F.count(F.lit(1))).scalar()
-    meta = [
-        page_count(total, per_page).alias("totalPages"),
-        F.lit(page).cast("int").alias("page"),
-        F.lit(per_page).cast("int").alias("itemsPerPage"),
-        total.cast("bigint").alias("totalItems"),
-    ]
     sorted_df = df.orderBy(*order)
     if not skip:
         sorted_df = sorted_df.offset((page - 1) * per_page).limit(per_page)
-    return sorted_df.select(*cols, *meta)
+    return sorted_df.select(*cols, *page_metadata(total, page, per_page))

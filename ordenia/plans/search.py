@@ -8,11 +8,13 @@ customer counts, whatever order the rows arrive in.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordenia.functions.expressions import query_tokens
+from ordenia.functions.expressions import like_trigrams, query_tokens
 from ordenia.operators import fulltext
+from ordenia.operators.listing import search
 from ordenia.sources.tables import read_table
 from ordenia.storage import files_digest, new_run_dir, once, shared_root
 
@@ -53,22 +55,36 @@ def search_index_multi_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fulltext.build_index(_clientes(spark, sf_dir), KEY, INDEXED_COLUMNS)
 
 
+def _stored_index(spark: SparkSession, clientes: DataFrame, name: str, build: Callable[[], DataFrame]) -> str:
+    """Folder of an index that is written once for each state of the customer table, and lasts until its files change."""
+    ref = f"{shared_root(spark)}/ordenia/search-index/{files_digest(spark, clientes)}-{name}.ref"
+    return once(spark, ref, new_run_dir(spark, "search-index"), lambda folder: fulltext.write_index(build(), folder, KEY))
+
+
 def find_customers(spark: SparkSession, sf_dir: str, text: str, columns: list[str]) -> DataFrame:
     """Customers with a word or phrase in one of ``columns``, found in the stored index of those columns.
 
-    The index is written once for each state of the customer table and lasts
-    until its files change. A search opens only the index files whose range of
-    terms holds one of its own.
+    A search opens only the index files whose range of terms holds one of its own.
     """
     clientes = _clientes(spark, sf_dir)
-    ref = f"{shared_root(spark)}/ordenia/search-index/{files_digest(spark, clientes)}-{'-'.join(columns)}.ref"
-    path = once(
-        spark, ref, new_run_dir(spark, "search-index"),
-        lambda folder: fulltext.write_index(fulltext.build_index(clientes, KEY, columns), folder, KEY),
-    )
+    path = _stored_index(spark, clientes, "-".join(columns), lambda: fulltext.build_index(clientes, KEY, columns))
     return fulltext.contains(clientes, fulltext.open_index(spark, path, query_tokens(text)), KEY, text)
 
 
+def find_fragment(spark: SparkSession, sf_dir: str, fragment: str) -> DataFrame:
+    """Customers whose search column is LIKE ``%fragment%``, wildcards allowed.
+
+    Those that hold all of the fragment's runs of three characters are found in
+    a stored index, and only they are compared. A fragment without such a run is
+    compared with every customer.
+    """
+    clientes = _clientes(spark, sf_dir)
+    if runs := like_trigrams(fragment):
+        path = _stored_index(spark, clientes, f"{SEARCH_COLUMN}-trigrams", lambda: fulltext.trigram_index(clientes, KEY, SEARCH_COLUMN))
+        clientes = clientes.join(fulltext.holding_all(fulltext.open_index(spark, path, runs), KEY, runs), KEY, "left_semi")
+    return search(clientes, SEARCH_COLUMN, fragment)
+
+
 def search_word(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers whose search column holds the word, as a whole token."""
     return find_customers(spark, sf_dir, WORD, [SEARCH_COLUMN])
@@ -124,8 +140,7 @@ def search_word_current(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_substring_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers whose search column contains the fragment anywhere (case-blind)."""
-    clientes = _clientes(spark, sf_dir)
-    return clientes.where(F.coalesce(F.lower(SEARCH_COLUMN).contains(F.lit(FRAGMENT.lower())), F.lit(False)))
+    return find_fragment(spark, sf_dir, FRAGMENT)
 
 
 def search_term_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ same state of immutable input files.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +49,8 @@ def export_snapshot(tables: dict[str, DataFrame], path: str) -> DataFrame:
         name, df = item
         df.write.parquet(f"{path}/{name}")
         written = spark.read.schema(df.schema).parquet(f"{path}/{name}")
-        return {"tabla": name, "filas": written.count(), "columnas": len(df.columns), "schema": df.schema.json()}
+        digest = table_digest(written)
+        return {"tabla": name, "filas": int(digest.split()[0]), "columnas": len(df.columns), "schema": df.schema.json(), "digest": digest}
 
     entries = _each(export, list(tables.items()))
     write_marker(spark, f"{path}/{MANIFEST}", json.dumps(entries))
@@ -76,21 +79,28 @@ def load_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     }
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two frames of one schema (NULLs equal to NULLs).
+def table_digest(df: DataFrame) -> str:
+    """Number of rows and a digest of them that doesn't depend on their order; repeated rows count each time.
 
-    With equal row counts, ``a`` minus ``b`` (keeping repeats) is empty
-    exactly when the two are equal, so one ``exceptAll`` suffices.
+    Two hashes of every row, nulls marked, are summed in each task, so no row
+    moves. Tables of equal digests differ with a chance of about 2 ** -128.
     """
-    return a.count() == b.count() and a.exceptAll(b).isEmpty()
+    marked = [c for f in df.schema.fields for c in (F.col(f"`{f.name}`").isNull(), F.col(f"`{f.name}`"))]
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(seed), *marked).cast("decimal(20,0)")), F.lit(0)).cast("string") for seed in (1, 2)]
+    return " ".join(str(v) for v in df.agg(F.count("*"), *sums).first())
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Multiset equality of two frames of one schema (NULLs equal to NULLs), by their digests."""
+    return table_digest(a) == table_digest(b)
 
 
 def restore_snapshot(spark: SparkSession, export_path: str, target_path: str, sources: dict[str, DataFrame] | None = None) -> DataFrame:
     """Restore an export into ``target_path`` and check it.
 
     Each table is read with its recorded schema and written to the new
-    location. Raises SnapshotError if a restored row count differs from the
-    manifest. With ``sources`` the restored rows are also compared with them.
+    location. Raises SnapshotError if the restored rows differ from those that
+    the manifest sums up. With ``sources`` they are also compared with them.
     Returns one row per table: tabla, filas, iguales.
     """
     entries = read_manifest(spark, export_path)
@@ -100,16 +110,17 @@ def restore_snapshot(spark: SparkSession, export_path: str, target_path: str, so
         name = e["tabla"]
         loaded[name].write.parquet(f"{target_path}/{name}")
         restored = spark.read.schema(loaded[name].schema).parquet(f"{target_path}/{name}")
-        n = restored.count()
-        if n != int(e["filas"]):
-            raise SnapshotError(f"table {name}: restored {n} rows, export has {e['filas']}")
+        digest = table_digest(restored)
+        n = int(digest.split()[0])
+        if digest != e["digest"]:
+            raise SnapshotError(f"table {name}: the {n} restored rows are not the {e['filas']} exported ones")
         equal = True
         if sources is not None:
             src = sources[name]
             same_schema = [(f.name, f.dataType) for f in src.schema.fields] == [
                 (f.name, f.dataType) for f in restored.schema.fields
             ]
-            equal = same_schema and same_rows(src, restored)
+            equal = same_schema and table_digest(src) == digest
         return (name, n, equal)
 
     out = _each(restore, entries)
@@ -165,22 +176,46 @@ def create_table_statement(name: str, schema: T.StructType) -> str:
     return f"CREATE TABLE `{name}` (\n{cols}\n);"
 
 
-def to_insert_statements(df: DataFrame, table: str) -> DataFrame:
-    """One ``INSERT`` statement per row, as a single text column ``value``.
+def _pack(head: str, max_bytes: int):
+    """Joins the rows of a task into statements of at most ``max_bytes``; a longer row is a statement alone."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        line = lambda: pa.RecordBatch.from_pydict({"value": [head + ", ".join(held) + ";"]})
+        for batch in batches:
+            for values in batch.column(0).to_pylist():
+                more = len(values.encode()) + 2
+                if held and len(head.encode()) + size + more - 1 > max_bytes:
+                    yield line()
+                    held, size = [], 0
+                held.append(values)
+                size += more
+        if held:
+            yield line()
+
+    return pack
+
+
+def to_insert_statements(df: DataFrame, table: str, max_bytes: int = 0) -> DataFrame:
+    """``INSERT`` statements, as a single text column ``value``: one per row, or as many rows as fit ``max_bytes``.
 
     Text literals escape backslashes, quotes, line breaks, NUL and Ctrl-Z the
     way MySQL reads them back, so each statement is one line and replays the
     exact value; timestamps keep microseconds.
     """
     names = ", ".join(f"`{c}`" for c in df.columns)
-    values = F.concat_ws(", ", *[_literal(F.col(f.name), f.dataType) for f in df.schema.fields])
-    stmt = F.concat(F.lit(f"INSERT INTO `{table}` ({names}) VALUES ("), values, F.lit(");"))
-    return df.select(stmt.alias("value"))
+    values = F.concat(F.lit("("), F.concat_ws(", ", *[_literal(F.col(f.name), f.dataType) for f in df.schema.fields]), F.lit(")"))
+    head = f"INSERT INTO `{table}` ({names}) VALUES "
+    if max_bytes:
+        return df.select(values).mapInArrow(_pack(head, max_bytes), "value string")
+    return df.select(F.concat(F.lit(head), values, F.lit(";")).alias("value"))
 
 
-def write_sql_script(tables: dict[str, DataFrame], path: str) -> DataFrame:
+def write_sql_script(tables: dict[str, DataFrame], path: str, max_bytes: int = 0) -> DataFrame:
     """Write ``<path>/<table>/schema.sql`` and ``<path>/<table>/rows`` for each table.
 
+    With ``max_bytes`` an INSERT holds as many rows as that allows, which replays
+    much faster; otherwise each row has its own.
     Returns one row per table: tabla and sentencias (INSERT statements written).
     """
     spark = next(iter(tables.values())).sparkSession
@@ -189,7 +224,7 @@ def write_sql_script(tables: dict[str, DataFrame], path: str) -> DataFrame:
         name, df = item
         ddl = spark.createDataFrame([(create_table_statement(name, df.schema),)], "value string")
         ddl.coalesce(1).write.text(f"{path}/{name}/schema.sql")
-        to_insert_statements(df, name).write.text(f"{path}/{name}/rows")
+        to_insert_statements(df, name, max_bytes).write.text(f"{path}/{name}/rows")
         return (name, spark.read.text(f"{path}/{name}/rows").count())
 
     out = _each(script, list(tables.items()))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from ordenia.functions.expressions import query_tokens
-from ordenia.operators import fulltext
+from ordenia.functions.expressions import like_trigrams, query_tokens
+from ordenia.operators import fulltext, listing
 from ordenia.plans import search
 
 
@@ -76,3 +76,12 @@ def test_lasting_customer_index(spark, sf0001, monkeypatch):
     first = {r["id_cliente"] for r in search.search_word(spark, sf0001).collect()}
     monkeypatch.setattr(fulltext, "build_index", None)  # the second search builds nothing
     assert {r["id_cliente"] for r in search.search_word(spark, sf0001).collect()} == first
+
+
+def test_fragment_search_compares_only_rows_with_its_trigrams(spark, sf0001):
+    clientes = search._clientes(spark, sf0001)
+    some = clientes.where("length(indice_busqueda) > 30").first()["indice_busqueda"]
+    for fragment in (some[5:14], some[3:8].upper() + "%" + some[12:20], some[2:7] + "_" + some[8:12], "[a-e]" + some[9:14], some[4:6], "zzqzz", "%", ""):
+        want = keys(listing.search(clientes, "indice_busqueda", fragment), "id_cliente")
+        assert keys(search.find_fragment(spark, sf0001, fragment), "id_cliente") == want
+    assert like_trigrams("AbC%de_fghi[x-z]j") == ["abc", "fgh", "ghi"]

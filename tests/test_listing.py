@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ordenia.operators.listing import ListingError
+from ordenia.operators.listing import ListingError, page_keys
 from ordenia.plans.orders import get_orders, label_orders, listed_orders, store_listing
 from ordenia.sources.tables import SCHEMAS
 
@@ -84,6 +84,18 @@ def test_pages_are_disjoint_and_cover_unpaged(tables):
     assert pages == whole
 
 
+def test_deep_page_sorts_one_range(spark):
+    rows = [(i * 7919 % 1000, f"# {i % 50}", None if i % 90 == 0 else i % 13) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id long, label string, n int")
+    order = [F.col("n").desc(), F.col("id").asc()]
+    whole = [r["id"] for r in df.orderBy(*order).collect()]
+    for page in (1, 2, 37, 62, 63, 64, 500):
+        want = whole[(page - 1) * 16 : page * 16]
+        assert page_keys(df, "id", order, page, 16) == (want, 1000)
+        assert page_keys(df, "id", order, page, 16, gathered=0) == (want, 1000)
+    assert page_keys(df.limit(0), "id", order, 1, 16, gathered=0) == page_keys(df.limit(0), "id", order, 1, 16) == ([], 0)
+
+
 def test_range_listing(tables):
     got = get_orders(tables, date_from="2024-03-01", date_to="2024-03-31", now_utc=NOW, skip_pagination=True)
     counts = {int(r["id"].split("?")[0]): r["N° Entregas"] for r in got.collect()}

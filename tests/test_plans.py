@@ -9,9 +9,9 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_listing_page_is_a_top_k_without_global_window(spark, sf001):
+def test_listing_page_joins_only_its_own_orders(spark, sf001):
     text = plan_text(orders.order_listing_deep_page(spark, sf001))
-    assert "TakeOrderedAndProject" in text
+    assert "In(id_pedido, [" in text  # the page's ids reach the scans
     assert "Window" not in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 

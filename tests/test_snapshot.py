@@ -45,6 +45,28 @@ def test_same_rows_sees_a_missing_repeat(spark):
     assert not snapshot.same_rows(df, df.dropDuplicates())
 
 
+def test_digest_tells_tables_apart_whatever_their_order(spark, scratch):
+    df = spark.createDataFrame([(None, "a"), ("a", None), ("b", "c"), ("b", "c")], "x string, y string")
+    same = snapshot.table_digest(df.repartition(7, "y"))
+    assert snapshot.table_digest(df) == same and same.startswith("4 ")
+    others = [[("a", None), ("a", None), ("b", "c"), ("b", "c")], [(None, "a"), ("a", None), ("b", "c"), ("c", "b")], [(None, "a"), ("a", None), ("b", "c"), ("", "bc")]]
+    assert all(snapshot.table_digest(spark.createDataFrame(rows, df.schema)) != same for rows in others)
+    snapshot.export_snapshot({"t": df}, f"{scratch}/exp")
+    df.limit(1).write.mode("append").parquet(f"{scratch}/exp/t")
+    with pytest.raises(snapshot.SnapshotError):
+        snapshot.restore_snapshot(spark, f"{scratch}/exp", f"{scratch}/res")
+
+
+def test_packed_statements_hold_all_rows_and_stay_small(spark):
+    df = spark.createDataFrame([(i, "ñ'" * (i % 40)) for i in range(500)] + [(1000, "x" * 900)], "id long, t string").coalesce(2)
+    single = [r["value"] for r in snapshot.to_insert_statements(df, "t").collect()]
+    packed = [r["value"] for r in snapshot.to_insert_statements(df, "t", 600).collect()]
+    head = "INSERT INTO `t` (`id`, `t`) VALUES "
+    assert len(single) == 501 and len(packed) < 150 and all(p.startswith(head) and p.endswith(");") for p in packed)
+    assert [len(p.encode()) > 600 for p in packed].count(True) == 1  # the row that is longer by itself
+    assert sorted("), (".join(x[len(head) + 1 : -2] for x in packed).split("), (")) == sorted(x[len(head) + 1 : -2] for x in single)
+
+
 _LITERAL = re.compile(r"NULL|-?\d+|'((?:[^'\\]|\\.)*)'")
 _UNESCAPE = {"\\\\": "\\", "\\'": "'", "\\n": "\n", "\\r": "\r", "\\0": "\x00", "\\Z": "\x1a"}
 
