@@ -67,8 +67,21 @@ def prob_minhash(items: np.ndarray, weights: np.ndarray, text: np.ndarray, n_tex
     return first.reshape(n_texts, size)
 
 
+def _bands(signed: np.ndarray) -> np.ndarray:
+    """A hash of each band of the signatures."""
+    bands = np.zeros((len(signed), BANDS), "u8")
+    for i in range(BAND_ROWS):
+        bands = _mix(bands + signed[:, i::BAND_ROWS] + np.uint64(i + 1))
+    return bands
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bands and distinct shingles of each text, given the hashes of its words."""
+    """Bands and distinct shingles of each text, given the hashes of its words.
+
+    A text has the bands of two signatures: one in which every distinct shingle
+    weighs the same, and one in which a shingle weighs 1 + ln(its repeats). Bands
+    of the second that equal the first's are null.
+    """
     for whole in batches:
         for start in range(0, whole.num_rows, 500):
             batch = whole.slice(start, 500)
@@ -78,22 +91,27 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((found, text))
             found, text = found[order], text[order]
             new = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (text[1:] != text[:-1]))[: len(found)])
-            items, text = found[new], text[new]
-            signed = prob_minhash(items, np.ones(len(items)), text, batch.num_rows, BANDS * BAND_ROWS)
-            bands = np.zeros((batch.num_rows, BANDS), "u8")
-            for i in range(BAND_ROWS):
-                bands = _mix(bands + signed[:, i::BAND_ROWS] + np.uint64(i + 1))
+            items, text, times = found[new], text[new], np.diff(np.append(new, len(found)))
             filled = np.bincount(text, minlength=batch.num_rows)
-            with_words = np.where(filled > 0, BANDS, 0)
+            # without repeated shingles all weights are 1, and both signatures are the same
+            repeats = np.bincount(text, times > 1, batch.num_rows) > 0
+            own = repeats[text]
+            bands = np.concatenate([
+                _bands(prob_minhash(items, np.ones(len(items)), text, batch.num_rows, BANDS * BAND_ROWS)),
+                _bands(prob_minhash(items[own], 1 + np.log(times[own]), text[own], batch.num_rows, BANDS * BAND_ROWS)),
+            ], axis=1)
+            held = np.repeat([filled > 0, repeats], BANDS, axis=0).T
+            known = np.concatenate([np.zeros((batch.num_rows, BANDS), bool), bands[:, :BANDS] == bands[:, BANDS:]], axis=1)
             lists = [
-                pa.ListArray.from_arrays(np.append(0, np.cumsum(with_words)).astype("i4"), pa.array(bands[filled > 0].ravel().view("i8"))),
+                pa.ListArray.from_arrays(np.append(0, np.cumsum(held.sum(axis=1))).astype("i4"), pa.array(bands[held].view("i8"), mask=known[held])),
                 pa.ListArray.from_arrays(np.append(0, np.cumsum(filled)).astype("i4"), pa.array((items >> np.uint64(32)).astype("u4").view("i4"))),
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *lists], [*batch.schema.names[:-1], "bands", "shingles"])
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    return texts.select("key", F.posexplode("bands").alias("band", "hash"))
+    every = texts.select("key", F.posexplode("bands").alias("at", "hash")).where("hash is not null")
+    return every.select("key", (F.col("at") % BANDS).alias("band"), "hash")
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -201,8 +219,9 @@ def group_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     class_id is the least doc_id among documents linked by equal texts or by
     texts whose sets of five-word shingles have a Jaccard similarity of at least
     ``similarity``, directly or through others. ``is_first`` marks the documents
-    whose doc_id and text stand for their class. Repeated shingles count once, in
-    the search for candidates as in the comparison. A text of fewer
+    whose doc_id and text stand for their class. Candidates agree in a band when
+    repeated shingles weigh more, or when all weigh the same, so that a passage
+    repeated in one text alone hides no copy; in the comparison each counts once. A text of fewer
     than five words is one shingle; texts without words equal only the same text,
     and null texts each other. Repeated rows each return a row.
     """
