@@ -18,8 +18,10 @@ BURN_IN, SAMPLES = 10, 20
 EXCHANGES = 2
 #: Pairs that one task seats, about.
 TASK_PAIRS = 500_000
-#: Strength and discount of the restaurants of single contexts; strength of the one that they share, for each word.
-CONTEXT_STRENGTH, CONTEXT_DISCOUNT, STRENGTH_PER_WORD = 10.0, 0.5, 0.3
+#: Discount of all restaurants; ``seat`` holds for this value only.
+DISCOUNT = 0.5
+#: Strength of the restaurants of single contexts, and of the one that they share, for each word.
+CONTEXT_STRENGTH, STRENGTH_PER_WORD = 10.0, 0.3
 
 
 def tokens(text: Column) -> Column:
@@ -36,24 +38,36 @@ def token_pairs(text: Column) -> Column:
     )
 
 
-def seat(customers: np.ndarray, prior: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Draw the number of tables that each dish's customers take in a Chinese restaurant.
+def seat(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables that each dish's customers take in a Chinese restaurant with discount 1/2.
 
-    ``prior`` is the dish's chance at the parent and ``strength`` the weight of
-    a new table, given the tables of the other dishes. Customers sit down one
-    after another; once a dish has many, an eighth as many more sit down at once.
+    ``weight`` is that of a new table with the dish, given the tables of all
+    others. Then c customers take t tables with a chance proportional to
+    weight ** t times a generalised Stirling number. For discount 1/2 that number
+    is (2c - t - 1)! / ((t - 1)! (c - t)! 4 ** (c - t)), so the chance of t + 1
+    tables is that of t times 4 weight (c - t) / (t (2c - t - 1)). The chances
+    have one peak; they are summed over 8 standard deviations and 16 tables on
+    each side of it, so the work hardly depends on the number of customers.
     """
-    tables, seated = np.minimum(customers, 1).astype(float), np.minimum(customers, 1)
-    while (waiting := np.flatnonzero(seated < customers)).size:
-        here, now = seated[waiting], tables[waiting]
-        group = np.minimum(np.maximum(here // 8, 1), customers[waiting] - here)
-        new = strength[waiting] * prior[waiting]
-        tables[waiting] += rng.binomial(group, new / (new + here - discount * now))
-        seated[waiting] += group
+    tables = np.minimum(customers, 1).astype(float)
+    b = 2 * customers - 1 + 4 * weight
+    peak = 8 * weight * customers / (b + np.sqrt(np.maximum(b * b - 16 * weight * customers, 0)))
+    reach = np.ceil(8 * np.sqrt(peak) + 16)
+    low = np.maximum(np.floor(peak - reach), 1)
+    width = np.ceil(np.log2(np.maximum(np.minimum(customers, peak + reach) - low + 1, 1))).astype(int)
+    for bits in np.unique(width[customers > 1]):
+        rows = np.flatnonzero((customers > 1) & (width == bits))
+        for some in np.array_split(rows, -(-len(rows) * 2**bits // 1_000_000)):
+            c, t = customers[some, None], low[some, None] + np.arange(2**bits)
+            with np.errstate(divide="ignore"):
+                steps = np.log(np.maximum(4 * weight[some, None] * (c - t), 0) / (t * np.maximum(2 * c - t - 1, 1)))
+            logs = np.cumsum(np.pad(steps[:, :-1], ((0, 0), (1, 0))), axis=1)
+            sums = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
+            tables[some] = low[some] + (sums < rng.random((len(some), 1)) * sums[:, -1:]).sum(axis=1)
     return tables
 
 
-def _sweep(n_words: int, discount: float, guests: float, tables: float, burn_in: int, samples: int, seed: int):
+def _sweep(n_words: int, guests: float, tables: float, burn_in: int, samples: int, seed: int):
     """Gibbs sampling of all tables that serve the words of a partition.
 
     Rows are pairs (word, context, n, tables of the context), and for each word
@@ -63,7 +77,7 @@ def _sweep(n_words: int, discount: float, guests: float, tables: float, burn_in:
     context have the word's customers and tables in the shared restaurant.
     """
     strength = 10 + STRENGTH_PER_WORD * n_words
-    base, new, everyone = 1 / (n_words + 1), strength + discount * tables, strength + guests
+    base, new, everyone = 1 / (n_words + 1), strength + DISCOUNT * tables, strength + guests
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
@@ -73,16 +87,16 @@ def _sweep(n_words: int, discount: float, guests: float, tables: float, burn_in:
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         alone = rows["context"].is_null().to_numpy()
         count = rows["n"].to_numpy()
-        own = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * rows["tables"].to_numpy()[~alone]
+        own = CONTEXT_STRENGTH + DISCOUNT * rows["tables"].to_numpy()[~alone]
         word = np.searchsorted(rows["word"].to_numpy()[alone], rows["word"].to_numpy()[~alone])
         once, pairs = count[alone], count[~alone]
         seats = np.ones(len(pairs))
         total, served, shared = np.zeros(len(pairs)), np.zeros(len(once)), np.zeros(len(once))
         for sweep in range(burn_in + samples):
             customers = once + np.bincount(word, seats, len(once)).astype("i8")
-            word_tables = seat(customers, np.full(len(once), base), np.full(len(once), new), discount, rng)
-            chance = (customers - discount * word_tables + new * base) / everyone
-            seats = seat(pairs, chance[word], own, CONTEXT_DISCOUNT, rng)
+            word_tables = seat(customers, np.full(len(once), new * base), rng)
+            chance = (customers - DISCOUNT * word_tables + new * base) / everyone
+            seats = seat(pairs, own * chance[word], rng)
             if sweep >= burn_in:
                 total, served, shared = total + seats, served + customers, shared + word_tables
         n, average = count.astype(float), np.zeros(len(count))
@@ -93,7 +107,7 @@ def _sweep(n_words: int, discount: float, guests: float, tables: float, burn_in:
     return sample
 
 
-def seat_pairs(pairs: DataFrame, vocabulary: DataFrame, n_words: int, discount: float, seed: int = 3) -> DataFrame:
+def seat_pairs(pairs: DataFrame, vocabulary: DataFrame, n_words: int, seed: int = 3) -> DataFrame:
     """Average tables of every pair seen twice or more, and customers and tables of every word: context, word, n, tables.
 
     Each context word has a restaurant; its tables are customers of the
@@ -112,7 +126,7 @@ def seat_pairs(pairs: DataFrame, vocabulary: DataFrame, n_words: int, discount:
         last = run == EXCHANGES
         now = repeated.withColumn("more", F.lit(0.0)) if more is None else repeated.join(more, "context")
         rows = now.select("word", "context", "n", (F.col("followers") + F.col("more")).alias("tables")).unionByName(alone)
-        step = _sweep(n_words, discount, guests, tables, *((BURN_IN, SAMPLES) if last else (BURN_IN // 2, BURN_IN // 2)), seed + run)
+        step = _sweep(n_words, guests, tables, *((BURN_IN, SAMPLES) if last else (BURN_IN // 2, BURN_IN // 2)), seed + run)
         seated = rows.repartition(parts, "word").mapInArrow(step, "context long, word long, n double, tables double")
         if last:
             return stored(seated, "language-seated")
@@ -142,28 +156,25 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         pairs.where("n > 0").select(F.inline(sides)).groupBy("token").agg(*(F.sum(c).alias(c) for c in ("n", "once", "followers"))),
         "language-words",
     )
-    n_tokens, n_words, once, twice = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
-    seated = seat_pairs(pairs, vocabulary, n_words, discount)
+    n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    seated = seat_pairs(pairs, vocabulary, n_words)
 
     # averages keep the chances of all words after a context at a sum of 1
     guests, tables = seated.where("context is null").agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
     strength, size = 10 + STRENGTH_PER_WORD * n_words, n_tokens + n_words + 1
-    unseen = (strength + discount * tables) / (n_words + 1) / (strength + guests)
-    shared = seated.where("context is null").select("word", ((F.col("n") - discount * F.col("tables")) / (strength + guests) + unseen).alias("chance"))
+    unseen = (strength + DISCOUNT * tables) / (n_words + 1) / (strength + guests)
+    shared = seated.where("context is null").select("word", ((F.col("n") - DISCOUNT * F.col("tables")) / (strength + guests) + unseen).alias("chance"))
     more = seated.where("context is not null").groupBy(F.col("context").alias("token")).agg(F.sum(F.col("tables") - 1).alias("more"))
     everyone = CONTEXT_STRENGTH + F.col("n")
     model = stored(
         vocabulary.join(more, "token", "left").join(shared.withColumnRenamed("word", "token"), "token").select(
             "token", "n", "chance", everyone.alias("everyone"),
-            ((CONTEXT_STRENGTH + CONTEXT_DISCOUNT * (F.col("followers") + F.coalesce("more", F.lit(0.0)))) / everyone).alias("back_off"),
+            ((CONTEXT_STRENGTH + DISCOUNT * (F.col("followers") + F.coalesce("more", F.lit(0.0)))) / everyone).alias("back_off"),
         ),
         "language-model",
     )
     every = pairs.where("n < 2").select("context", "word", F.col("n").cast("double").alias("n"), F.col("n").cast("double").alias("tables"))
-    own = F.coalesce((F.col("n") - CONTEXT_DISCOUNT * F.col("tables")) / F.col("everyone"), F.lit(0.0))
+    own = F.coalesce((F.col("n") - DISCOUNT * F.col("tables")) / F.col("everyone"), F.lit(0.0))
     chances = stored(
         every.unionByName(seated.where("context is not null"))
         .join(model.select(F.col("token").alias("context"), "everyone", "back_off"), "context", "left")

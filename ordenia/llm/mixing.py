@@ -82,7 +82,7 @@ def mix_sources(
     return (
         placed.join(_last_drawn(placed), "source_no", "left")
         .withColumn("last", F.coalesce((F.col("before") == F.col("last_before")) & (F.col("size") > 0), F.lit(False)))
-        .withColumn("copies", (F.col("whole") + (F.col("drawn") | F.col("last")).cast("int")).cast("int"))
+        .withColumn("copies", F.least(F.col("whole") + (F.col("drawn") | F.col("last")).cast("int"), F.lit(most_copies)).cast("int"))
         .select("doc_id", "text_key", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
