@@ -23,6 +23,9 @@ RULES = {
 }
 #: Cutoffs tried for every rule, fixed before any label is seen.
 CUTOFFS = [1, 2, 3, 5, 7, 10, 15, 20, 30, 40, 50, 60, 70, 80, 90, 100, 150, 200]
+#: Sets of cutoffs that are tested, from mild to strict: each rule takes the lowest cutoff that rejects at most this
+#: share of the allowed false rejections, and then goes so many cutoffs up.
+LEVELS = [(3, 0.0), (2, 0.0), (1, 0.0), (0, 0.0), (0, 0.1), (0, 0.2)]
 
 
 def _count(text: Column, characters: str) -> Column:
@@ -32,32 +35,25 @@ def _count(text: Column, characters: str) -> Column:
 def repeated_words(ws: Column) -> Column:
     """Number of words inside a 3-word window that occurs twice or more in ``ws``.
 
-    Windows are compared by hash. Hash and place share one 64-bit number, so
-    that finding equal windows is one sort of plain numbers: a text of 20,000
-    words keeps 49 bits of hash.
+    Windows are sorted by a 64-bit hash of their words, beside which each keeps its place, so equal ones become neighbours.
     """
 
     def count(h: Column) -> Column:
-        bits = F.length(F.bin(F.size(h)))
-
-        def packed(_: Column, i: Column) -> Column:
-            window = F.xxhash64(F.get(h, i), F.get(h, i + 1), F.get(h, i + 2))
-            return F.call_function("shiftleft", window, bits).bitwiseOR(i.cast("long"))
-
-        def same(a: Column, b: Column) -> Column:
-            return F.coalesce(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0, F.lit(False))
+        def window(_: Column, i: Column) -> Column:
+            return F.struct(F.xxhash64(F.get(h, i), F.get(h, i + 1), F.get(h, i + 2)).alias("hash"), i.alias("place"))
 
         def repeated(s: Column) -> Column:
-            return F.filter(s, lambda v, i: same(v, F.get(s, i + 1)) | same(v, F.get(s, i - 1)))
+            def same(v: Column, i: Column) -> Column:
+                return F.coalesce(v["hash"] == F.get(s, i)["hash"], F.lit(False))
+
+            return F.filter(s, lambda v, i: same(v, i + 1) | same(v, i - 1))
 
         def covered(places: Column) -> Column:
             gaps = F.transform(places, lambda p, i: F.least(F.coalesce(F.get(places, i + 1) - p, F.lit(3)), F.lit(3)))
             return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
 
-        place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        windows = F.transform(F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))), packed)
-        found = let(F.sort_array(windows), repeated)
-        return let(F.sort_array(F.transform(found, lambda v: v.bitwiseAND(place))), covered)
+        windows = F.transform(F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))), window)
+        return let(F.sort_array(let(F.sort_array(windows), repeated)["place"]), covered)
 
     return let(F.transform(ws, lambda w: F.xxhash64(w)), count)
 
@@ -109,40 +105,65 @@ def binomial_tail(k: Column, n: Column, p: Column) -> Column:
     return F.when(k >= n * p, one).otherwise(F.exp(log_k) * ratios)
 
 
+def _rates() -> Column:
+    """The rules and a document's value for each; null where it has nothing to measure."""
+    values = {rule: F.expr(f"try_divide({e.replace(' / ', ', ')})").cast("double") for rule, e in RULES.items()}
+    return F.array(*(F.struct(F.lit(rule).alias("rule"), value.alias("value")) for rule, value in values.items()))
+
+
 def proven_cutoffs(measures: DataFrame, labels: DataFrame, false_rejection: float, risk: float) -> DataFrame:
     """stratum and ``cutoffs``, a map from rule to the cutoff chosen for that stratum.
 
-    A cutoff is admitted when an exact binomial test on the labelled good
-    documents of its stratum shows that it rejects at most its share of
-    ``false_rejection`` of them. Shares are even between the rules, so all rules
-    together keep within ``false_rejection``; ``risk`` bounds the chance that any
-    stratum exceeds it and is divided between all rules and strata (Bonferroni).
-    Cutoffs of one rule are nested, so they are tested from the mildest on without
-    further division. The admitted cutoff that best tells bad from good wins, the
-    milder of equals. A stratum with too few labels to prove anything gets none.
+    Half of the labelled documents propose, the other half decide. The first
+    half gives each stratum a few sets of cutoffs, ever stricter (``LEVELS``).
+    On the good documents of the second half an exact binomial test then asks of
+    each whole set whether it rejects at most ``false_rejection`` of them. A
+    stricter set rejects all that a milder one does, so sets are tested from the
+    mildest on, without a correction between them. Of those that pass, the one that
+    best tells bad from good in the first half wins, the milder of equals. ``risk`` bounds the chance that any stratum exceeds its share; it is
+    divided between the strata (Bonferroni). A rule that catches no bad document
+    of the first half is left out. A stratum with too few labels to prove anything
+    gets no cutoffs: about 90 good ones must decide.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rates = F.array(*(F.struct(F.lit(r).alias("rule"), F.expr(f"try_divide({e.replace(' / ', ', ')})").cast("double").alias("value")) for r, e in RULES.items()))
-    marked = measures.join(known, "doc_id").select(
-        "stratum", (F.col("quality") == 1).cast("long").alias("good"), (F.col("quality") != 1).cast("long").alias("bad"), rates.alias("rates")
+    marked = stored(
+        measures.join(known, "doc_id").select(
+            "stratum", (F.col("quality") == 1).alias("good"), (F.xxhash64("doc_id") % 2 == 0).alias("decides"), _rates().alias("rates")
+        ),
+        "rule-labels",
     )
-    totals = marked.groupBy("stratum").agg(F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
-    steps = F.array(*map(F.lit, CUTOFFS))
+    proposing = marked.where("not decides")
+    totals = proposing.groupBy("stratum").agg(F.count_if("good").alias("n_good"))
+    grid = F.array(*(F.struct(F.lit(i).alias("step"), F.lit(float(c)).alias("cutoff")) for i, c in enumerate(CUTOFFS)))
     hits = (
-        marked.select("stratum", "good", "bad", F.inline("rates"))
-        .select("stratum", "good", "bad", "rule", F.explode(F.filter(steps, lambda c: F.col("value") > c)).alias("cutoff"))
-        .groupBy("stratum", "rule", "cutoff").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        proposing.select("stratum", "good", F.inline("rates")).select("stratum", "good", "rule", "value", F.inline(grid))
+        .groupBy("stratum", "rule", "step").agg(
+            F.count_if(F.col("good") & (F.col("value") > F.col("cutoff"))).alias("good"),
+            F.count_if(~F.col("good") & (F.col("value") > F.col("cutoff"))).alias("bad"),
+        )
     )
-    tests = totals.agg((F.count("*") * len(RULES)).alias("tests"))
-    share = F.lit(false_rejection / len(RULES))
-    gain = F.col("bad") / F.col("n_bad") - F.col("good") / F.col("n_good")
-    return (
-        hits.join(totals.where("n_good > 0 and n_bad > 0"), "stratum").join(F.broadcast(tests))
-        .where(binomial_tail(F.col("good"), F.col("n_good"), share) <= risk / F.col("tests"))
-        .withColumn("gain", gain).where("gain > 0")
-        .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("gain", "cutoff")).alias("cutoff"))
-        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    levels = F.array(*(F.struct(F.lit(i).alias("level"), F.lit(spare).alias("spare"), F.lit(share).alias("share")) for i, (spare, share) in enumerate(LEVELS)))
+    mild = F.when(F.col("good") <= F.col("share") * false_rejection * F.col("n_good"), F.col("step"))
+    chosen = (
+        hits.join(totals, "stratum").select("*", F.inline(levels)).groupBy("stratum", "rule", "level")
+        .agg((F.min(mild) + F.first("spare")).alias("chosen"), F.max(F.when(F.col("bad") > 0, F.col("step"))).alias("useful"))
+        .where("chosen <= useful").select("stratum", "rule", "level", F.get(F.array(*map(F.lit, CUTOFFS)), F.col("chosen")).alias("cutoff"))
+    )
+    sets = stored(
+        chosen.groupBy("stratum", "level").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "rule-levels"
+    )
+    rejected = F.exists("rates", lambda r: F.coalesce(r["value"] > F.col("cutoffs")[r["rule"]], F.lit(False)))
+    decides, good = F.col("decides"), F.col("good")
+    caught = F.try_divide(F.count_if(rejected & ~decides & ~good), F.count_if(~decides & ~good))
+    lost = F.try_divide(F.count_if(rejected & ~decides & good), F.count_if(~decides & good))
+    tested = (
+        marked.join(sets, "stratum").groupBy("stratum", "level")
+        .agg(F.count_if(decides & good).alias("n"), F.count_if(rejected & decides & good).alias("k"), (caught - lost).alias("gain"))
+        .join(F.broadcast(sets.agg(F.count_distinct("stratum").alias("strata"))))
+        .where(F.col("n") > 0).where(binomial_tail(F.col("k"), F.col("n"), F.lit(false_rejection)) <= risk / F.col("strata"))
+        .groupBy("stratum").agg(F.max_by("level", F.struct(F.col("gain"), -F.col("level"))).alias("level"))
     )
+    return sets.join(tested, ["stratum", "level"]).select("stratum", "cutoffs")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, false_rejection: float = 0.05, risk: float = 0.05) -> DataFrame:

@@ -3,12 +3,13 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordenia.llm.ranking import score_documents
-from ordenia.llm.rules import binomial_tail, judge_documents
+from ordenia.llm.rules import binomial_tail, judge_documents, repeated_words
 from ordenia.llm.secrets import KINDS, mask_secrets, scan_secrets
 from ordenia.llm.urls import judge_urls
 
@@ -59,8 +60,26 @@ def labelled(spark, n_good, n_bad):
 def test_cutoffs_need_enough_labels(spark):
     few = judge_documents(*labelled(spark, 50, 20))
     assert few.where("kept").count() == 70
-    many = judge_documents(*labelled(spark, 1200, 50))
-    assert many.where("kept").count() == 1200 and many.where("kept").agg(F.max("doc_id")).first()[0] == 1199
+    many = judge_documents(*labelled(spark, 240, 30))
+    assert many.where("kept").count() == 240 and many.where("kept").agg(F.max("doc_id")).first()[0] == 239
+
+
+def test_a_rule_that_good_documents_break_proves_nothing(spark):
+    docs, labels = labelled(spark, 300, 30)
+    # a fifth of the good documents look like the bad ones
+    docs = docs.withColumn("text", F.when((F.col("doc_id") < 300) & (F.col("doc_id") % 5 == 0), F.concat("text", F.lit(" |" * 60))).otherwise(F.col("text")))
+    assert judge_documents(docs, labels).where("doc_id < 300 and not kept and not base_failed").count() <= 15
+
+
+def test_repeated_words_match_brute_force(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdef", k=n)) for n in (3, 10, 40, 200)] + [" ".join(map(str, range(70_000))) + " 5 6 7"]
+    found = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", repeated_words(F.split("text", " ")).alias("n"))
+    for i, n in found.collect():
+        ws = texts[i].split()
+        windows = [tuple(ws[j : j + 3]) for j in range(len(ws) - 2)]
+        times = Counter(windows)
+        assert n == len({j + k for j, w in enumerate(windows) if times[w] > 1 for k in range(3)})
 
 
 def test_ranking_separates_held_out_rows(spark):
