@@ -18,44 +18,52 @@ from ordenia.llm.ranking import held_out, score_documents
 from ordenia.llm.secrets import mask_secrets
 
 
-def _numbered(rows: DataFrame, *keys: str) -> DataFrame:
-    """Tell rows with equal keys apart by a number, from 1."""
-    return rows.withColumn("_row", F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1))))
+def _with_found(docs: DataFrame, found: DataFrame, *values: str) -> DataFrame:
+    """``row``, with the columns of a document, and what a stage found for it, by doc_id and text.
 
-
-def _with_row(docs: DataFrame, found: DataFrame, *values: str) -> DataFrame:
-    """Documents for which a stage found something, by doc_id and text; of repeated rows each takes one finding."""
-    found = _numbered(found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_found_key"), *values), "_id", "_found_key")
-    docs = _numbered(docs.withColumn("_key", text_key(F.col("text"))), "doc_id", "_key")
-    same = docs["doc_id"].eqNullSafe(found["_id"]) & (docs["_key"] == found["_found_key"]) & (docs["_row"] == found["_row"])
-    return docs.join(found, same).drop("_id", "_found_key", "_key", "_row")
+    Of repeated rows each takes one finding. Packed into one column, documents may have columns of any name.
+    """
+    docs = docs.select(F.struct(*docs.columns).alias("row")).select("row", F.col("row.doc_id").alias("id"), text_key(F.col("row.text")).alias("key"))
+    docs = docs.withColumn("number", F.row_number().over(Window.partitionBy("id", "key").orderBy(F.lit(1))))
+    found = found.withColumn("number", F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy(F.lit(1))))
+    same = docs["id"].eqNullSafe(found["doc_id"]) & (docs["key"] == found["text_key"]) & (docs["number"] == found["number"])
+    return docs.join(found, same).select("row", *values)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality ranking places above its threshold."""
+    """Documents that the quality ranking places above its threshold.
+
+    Null and empty texts are scored like any other, and repeated rows each stay or go. Without labels all stay.
+    """
     scored = score_documents(docs, read_rows(spark, sf_dir, "labels"), ~held_out(F.col("doc_id")))
     return scored.where(F.col("score") >= 0.5).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of near copies."""
+    """The first document of each class of near copies: the one with the least doc_id, null last.
+
+    Of repeated rows one stays. All null texts are copies of each other, and so are all empty ones.
+    """
     first = group_copies(docs).where("is_first").select("doc_id", "text_key").distinct()
-    return _with_row(docs, first).select(docs.columns)
+    return _with_found(docs, first).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials in their texts replaced by a mark."""
+    """All documents, repeated rows and null texts too, with credentials in their texts replaced by a mark."""
     return mask_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    taken = mix_sources(docs).withColumnRenamed("copies", "_copies")
-    return _with_row(docs, taken, "_copies").where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """Documents as often as the mix of sources takes them, up to three times.
+
+    A null source is a source of its own. Repeated rows are drawn one by one. A document without words may be left out.
+    """
+    taken = _with_found(docs, mix_sources(docs), "copies").where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, and each text's piece ids with the source bytes that they cover."""
+    """doc_id, and each text's piece ids with the source bytes that they cover; null and empty texts have none."""
     return encode_texts(docs, read_model())
 
 
