@@ -76,7 +76,7 @@ def _sweep(n_words: int, guests: float, tables: float, burn_in: int, samples: in
     restaurant. Returns the rows with their average tables; those without
     context have the word's customers and tables in the shared restaurant.
     """
-    strength = 10 + STRENGTH_PER_WORD * n_words
+    strength = STRENGTH_PER_WORD * (n_words + 1)
     base, new, everyone = 1 / (n_words + 1), strength + DISCOUNT * tables, strength + guests
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     # averages keep the chances of all words after a context at a sum of 1
     guests, tables = seated.where("context is null").agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
-    strength, size = 10 + STRENGTH_PER_WORD * n_words, n_tokens + n_words + 1
+    strength, size = STRENGTH_PER_WORD * (n_words + 1), n_tokens + n_words + 1
     unseen = (strength + DISCOUNT * tables) / (n_words + 1) / (strength + guests)
     shared = seated.where("context is null").select("word", ((F.col("n") - DISCOUNT * F.col("tables")) / (strength + guests) + unseen).alias("chance"))
     more = seated.where("context is not null").groupBy(F.col("context").alias("token")).agg(F.sum(F.col("tables") - 1).alias("more"))
