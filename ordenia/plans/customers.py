@@ -52,11 +52,11 @@ def version_history(staged: DataFrame) -> DataFrame:
     return versions.join(following, [*key, "version"], "left").select(*key, "version", "valores.*", "desde", "hasta", "registros")
 
 
-def duplicate_customers(clientes: DataFrame) -> DataFrame:
-    """id_cliente that stays and ``fusionados``, the larger ids of the same code (normalised) and company."""
-    same = clientes.select(norm_key("cardcode").alias("c"), "id_empresa", "id_cliente").where("c is not null and id_empresa is not null")
-    ids = same.groupBy("c", "id_empresa").agg(F.array_sort(F.collect_set("id_cliente")).alias("ids")).where(F.size("ids") > 1)
-    return ids.select(F.col("ids")[0].alias("id_cliente"), F.slice("ids", 2, F.size("ids") - 1).alias("fusionados"))
+def duplicates(rows: DataFrame, code: str, key: str) -> DataFrame:
+    """``key`` that stays and ``fusionados``, the larger keys of the same ``code`` (normalised) and company."""
+    same = rows.select(norm_key(code).alias("c"), "id_empresa", key).where("c is not null and id_empresa is not null")
+    ids = same.groupBy("c", "id_empresa").agg(F.array_sort(F.collect_set(key)).alias("ids")).where(F.size("ids") > 1)
+    return ids.select(F.col("ids")[0].alias(key), F.slice("ids", 2, F.size("ids") - 1).alias("fusionados"))
 
 
 def merge_duplicates(tables: dict[str, DataFrame], out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -65,7 +65,7 @@ def merge_duplicates(tables: dict[str, DataFrame], out_dir: str) -> tuple[dict[s
     The customer with the smallest id stays as it is, and rows of the others
     move to it. The report has a row for each remaining customer.
     """
-    kept = cut_lineage(duplicate_customers(tables["clientes"]))
+    kept = cut_lineage(duplicates(tables["clientes"], "cardcode", "id_cliente"))
     moved = kept.select(F.explode("fusionados").alias("id_cliente"), F.col("id_cliente").alias("_queda"))
     remaining = tables["clientes"].join(moved, "id_cliente", "left_anti").select(tables["clientes"].columns)
     written = {"clientes": write_version(remaining, f"{out_dir}/clientes")}

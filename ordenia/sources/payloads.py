@@ -9,6 +9,8 @@ validation nor shredding needs a shuffle.
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +65,14 @@ def _int_ok(raw: Column) -> Column:
     return raw.isNull() | _int_value(raw).isNotNull()
 
 
+def _record_ok(o: Column, fields: tuple[StagedField, ...]) -> Column:
+    cond = F.lit(True)
+    for f in fields:
+        if f.kind == "int":
+            cond = cond & _int_ok(o[f.path])
+    return o.isNull() | cond
+
+
 def parse_batches(payloads: DataFrame, fields: tuple[StagedField, ...] = STAGED_FIELDS) -> DataFrame:
     """One row per distinct batch with its parsed objects and validity.
 
@@ -71,7 +81,6 @@ def parse_batches(payloads: DataFrame, fields: tuple[StagedField, ...] = STAGED_
     array of objects whose integer paths all hold integers. Batches sent
     twice are exact copies, so one of each is kept.
     """
-    int_paths = [f.path for f in fields if f.kind == "int"]
     batches = payloads.dropDuplicates(["id_lote"])
     # inside an object, text after the array makes the whole invalid or adds a key
     wrapped = F.concat(F.lit('{"d":'), F.col("data"), F.lit("}"))
@@ -82,15 +91,9 @@ def parse_batches(payloads: DataFrame, fields: tuple[StagedField, ...] = STAGED_
     whole = whole & (F.json_array_length(F.concat(F.lit("["), F.col("data"), F.lit("]"))) == 1)
     objs = F.when(whole, read["d"])
 
-    def record_ok(o: Column) -> Column:
-        cond = F.lit(True)
-        for p in int_paths:
-            cond = cond & _int_ok(o[p])
-        return o.isNull() | cond
-
     parsed = batches.select("id_lote", "recibido", "origen", "data", objs.alias("objetos"))
     valid = F.col("data").isNull() | (
-        F.col("objetos").isNotNull() & F.forall(F.col("objetos"), record_ok)
+        F.col("objetos").isNotNull() & F.forall(F.col("objetos"), lambda o: _record_ok(o, fields))
     )
     return parsed.withColumn("valido", valid)
 
@@ -125,6 +128,34 @@ def shred(parsed: DataFrame, fields: tuple[StagedField, ...] = STAGED_FIELDS, ke
     return raw.select(*cols)
 
 
+def _complete_objects(data: str) -> str:
+    """A JSON array of the objects of ``data``'s array that end before its first fault; null in place of other values."""
+    found, at, more = [], re.compile(r"[ \t\n\r]*\[[ \t\n\r]*").match(data), re.compile(r"[ \t\n\r]*,[ \t\n\r]*")
+    reader = json.JSONDecoder(parse_constant=int)  # raises an error for NaN and Infinity, which JSON lacks
+    while at:
+        try:
+            value, end = reader.raw_decode(data, at.end())
+        except (ValueError, RecursionError):
+            break
+        found.append(data[at.end() : end] if isinstance(value, dict) else "null")
+        at = more.match(data, end)
+    return f"[{','.join(found)}]"
+
+
+def salvage(parsed: DataFrame, fields: tuple[StagedField, ...] = STAGED_FIELDS) -> DataFrame:
+    """Staged rows, with ``recibido``, of all batches, and of those that don't parse as far as they can be read.
+
+    Records with a non-integer at an integer path are left out, not their
+    batch. ``posicion`` counts them.
+    """
+    faulty = F.col("data").isNotNull() & F.col("objetos").isNull()
+    whole = F.udf(_complete_objects, "string", useArrow=True)("data").alias("data")
+    again = parse_batches(parsed.where(faulty).select("id_lote", "recibido", "origen", whole), fields)
+    kept = F.transform("objetos", lambda o: F.when(_record_ok(o, fields), o))
+    every = parsed.where(~faulty).unionByName(again).withColumn("objetos", kept).withColumn("valido", F.lit(True))
+    return shred(every, fields, keep_received=True)
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Batches that cannot be applied, with the reason, kept for inspection."""
     reason = F.when(F.col("objetos").isNull(), F.lit("data is not a JSON array of objects")).otherwise(

@@ -158,7 +158,7 @@ def _literal(col: Column, dt: T.DataType) -> Column:
     return F.when(col.isNull(), F.lit("NULL")).otherwise(text)
 
 
-_SQL_TYPES = {
+SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INT",
     "string": "LONGTEXT",
@@ -172,7 +172,7 @@ _SQL_TYPES = {
 
 def create_table_statement(name: str, schema: T.StructType) -> str:
     """``CREATE TABLE`` text for a schema (MySQL dialect)."""
-    cols = ",\n".join(f"  `{f.name}` {_SQL_TYPES.get(f.dataType.simpleString(), 'LONGTEXT')}" for f in schema.fields)
+    cols = ",\n".join(f"  `{f.name}` {SQL_TYPES.get(f.dataType.simpleString(), 'LONGTEXT')}" for f in schema.fields)
     return f"CREATE TABLE `{name}` (\n{cols}\n);"
 
 
@@ -207,7 +207,7 @@ def to_insert_statements(df: DataFrame, table: str, max_bytes: int = 0) -> DataF
     values = F.concat(F.lit("("), F.concat_ws(", ", *[_literal(F.col(f.name), f.dataType) for f in df.schema.fields]), F.lit(")"))
     head = f"INSERT INTO `{table}` ({names}) VALUES "
     if max_bytes:
-        return df.select(values).mapInArrow(_pack(head, max_bytes), "value string")
+        return df.select(values.alias("value")).mapInArrow(_pack(head, max_bytes), "value string")
     return df.select(F.concat(F.lit(head), values, F.lit(";")).alias("value"))
 
 

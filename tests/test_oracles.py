@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import as_multiset, duck
-from ordenia.plans import clients, orders, quality, search
+from ordenia.plans import clients, orders, pages, quality, search, snapshots, warehouses
 
 CASES = [
     (orders.order_delivery_counts, orders.ORDER_DELIVERY_COUNTS_SQL),
@@ -22,6 +22,9 @@ CASES = [
     (search.search_term_frequencies, search.TERM_FREQUENCIES_SQL),
     (quality.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     (quality.raw_table_profile, quality.TABLE_PROFILE_SQL),
+    (warehouses.warehouse_duplicate_merge, warehouses.MERGED_WAREHOUSES_SQL),
+    (pages.order_listing_pages, pages.LISTING_PAGES_SQL),
+    (snapshots.sql_dump_load, snapshots.LOADED_TABLE_CONTENTS_SQL),
 ]
 
 
