@@ -178,6 +178,16 @@ def holding_all(index: DataFrame, key: str, terms: Sequence[str]) -> DataFrame:
     return found.where(F.col("n") == len(set(terms))).select(key)
 
 
+def term_ranges(postings: DataFrame) -> DataFrame:
+    """The first and last term in each file of stored postings, and how many it holds: file, first, last, postings.
+
+    Spark sorts rows to find the least text of a group. So a file's postings are
+    counted by term first, and a task sorts terms instead of all postings.
+    """
+    terms = postings.groupBy(F.col("_metadata.file_path").alias("file"), "termino").agg(F.count("*").alias("n"))
+    return terms.groupBy("file").agg(F.min("termino").alias("first"), F.max("termino").alias("last"), F.sum("n").alias("postings"))
+
+
 def write_index(index: DataFrame, path: str, key: str) -> DataFrame:
     """Write postings in order of term and key, with a catalogue of the terms in each file.
 
@@ -188,8 +198,7 @@ def write_index(index: DataFrame, path: str, key: str) -> DataFrame:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index.repartitionByRange(n, "termino", key).sortWithinPartitions("termino", key).write.parquet(f"{path}/postings")
     written = spark.read.schema(index.schema).parquet(f"{path}/postings")
-    files = written.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min("termino").alias("first"), F.max("termino").alias("last"))
-    files.coalesce(1).write.parquet(f"{path}/files")
+    term_ranges(written).coalesce(1).write.parquet(f"{path}/files")
     return written
 
 

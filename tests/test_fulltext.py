@@ -72,6 +72,18 @@ def test_search_opens_only_files_with_its_terms(spark, scratch):
     assert files("w123") == 1 and 1 < files("comun") < len(written.inputFiles())  # a common term is spread
 
 
+def test_catalogue_of_an_index_sorts_terms_not_postings(spark, scratch, monkeypatch):
+    """All postings pass the catalogue's plan, but they are counted by term before anything is sorted."""
+    plans, ranges = [], fulltext.term_ranges
+    monkeypatch.setattr(fulltext, "term_ranges", lambda df: plans.append(ranges(df)) or plans[-1])
+    df = spark.createDataFrame([(i, "uno dos tres") for i in range(50)], "k int, t string")
+    fulltext.write_index(fulltext.build_index(df, "k", ["t"]), f"{scratch}/index", "k")
+    assert sum(r["postings"] for r in spark.read.parquet(f"{scratch}/index/files").collect()) == 150
+    steps = plans[0]._jdf.queryExecution().executedPlan().toString().splitlines()
+    first = next(step for step in reversed(steps) if "Aggregate" in step or "Sort" in step)
+    assert "HashAggregate" in first and "termino" in first
+
+
 def test_lasting_customer_index(spark, sf0001, monkeypatch):
     first = {r["id_cliente"] for r in search.search_word(spark, sf0001).collect()}
     monkeypatch.setattr(fulltext, "build_index", None)  # the second search builds nothing
