@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordenia.llm.language import score_texts, seat
+from ordenia.llm.language import packed, score_texts, seat, shares, unpacked
 
 
 def stirling(customers: int) -> list[float]:
@@ -37,6 +37,17 @@ def test_tables_of_none_one_and_very_many_customers():
     assert 9_000 < tables[2] < 11_000
 
 
+def test_arrays_come_back_from_few_bytes():
+    numbers = np.random.default_rng(1).integers(0, 2**40, 100_000)
+    keys = np.sort(numbers)
+    assert len(packed(keys, True)[3]) < 4 * len(keys)
+    assert (unpacked(packed(keys, True)) == keys).all()
+    for values in (numbers, numbers.view("u8"), numbers.astype("f4"), numbers[:0]):
+        back = unpacked(packed(values))
+        assert back.dtype == values.dtype and (back == values).all()
+    assert all((numbers[own] % 7 == part).all() and (np.diff(numbers[own]) >= 0).all() for part, own in enumerate(shares(numbers, 7)))
+
+
 def test_scores_match_brute_force_and_use_the_context(spark):
     # made-up texts: "b" always follows "a"
     texts = ["a b c a b", "A b d", "a b\ta b", "c d", "", None, "x a b", "b a"] + ["a b"] * 5
